@@ -35,7 +35,10 @@ def oriented_pairs(edges: DataFrame) -> DataFrame:
     hi->lo in the bag, 0 when absent).
     """
     pairs = pair_multiplicities(edges)
-    deg = pairs.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(
+    # Reading the multiplicities here keeps both branches on the same pair
+    # aggregation, so Spark computes and shuffles it once and reuses it.
+    linked = pairs.where((F.col("m_ab") + F.col("m_ba")) > 0)
+    deg = linked.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(
         F.count(F.lit(1)).alias("d")
     )
     da = deg.select(F.col("v").alias("a"), F.col("d").alias("da"))
