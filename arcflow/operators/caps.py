@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.functions.ids import INT64_MAX
 
-MAX_CAPS_PER_PASS = 1024
+# Larger CASE trees outgrow whole-stage code generation; more caps run in
+# further exact passes.
+MAX_CAPS_PER_PASS = 64
 INT64_MIN = -(2**63)
 
 
@@ -176,38 +178,45 @@ def _paths_at(edges: DataFrame, caps: list[int]) -> dict[int, int]:
     return {int(r["cap"]): int(r["d_paths"]) for r in rows}
 
 
-def cap_for_path_budget(edges: DataFrame, budget: int = 10_000_000, per_pass: int = 256):
+def cap_for_path_budget(edges: DataFrame, budget: int = 10_000_000, per_pass: int = 32):
     """Largest cap c whose capped graph has at most ``budget`` two-hop paths.
 
     P(c) only changes at c = v + 1 for vertex ids v, and never falls.  Each pass
     evaluates P exactly at up to ``per_pass`` candidates (quantiles of the ids
-    still in play, plus the midpoint of the id range) and narrows the range, so
-    the driver only ever holds a few hundred numbers.  Returns ``(cap, paths)``.
+    still in play, plus the midpoint of the id range) in one sweep and narrows
+    the range; once few ids remain they are all evaluated.  The driver only
+    ever holds a few hundred numbers.  Returns ``(cap, paths)``.
     """
-    top = _paths_at(edges, [INT64_MAX])[INT64_MAX]
-    if top <= budget:
-        return INT64_MAX, top
     ids = edges.select(F.explode(F.array("src", "dst")).alias("v"))
     lo, hi = INT64_MIN, INT64_MAX  # answer s: smallest id with P(s + 1) > budget, lo <= s <= hi
+    qs = [i / per_pass for i in range(1, per_pass)]
+    first = True
     while True:
-        inside = ids.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).distinct()
-        few = inside.limit(per_pass + 1).collect()
-        if len(few) <= per_pass:
+        inside = ids.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+        stats = inside.agg(
+            F.approx_count_distinct("v").alias("n"), F.percentile_approx("v", qs, 10 * per_pass).alias("q")
+        ).first()
+        exact = stats["n"] is not None and stats["n"] <= per_pass // 2
+        if exact:
+            few = inside.distinct().limit(per_pass + 1).collect()
+            exact = len(few) <= per_pass
+        if exact:
             cands = sorted(int(r["v"]) for r in few)
-            exact = True
         else:
-            qs = [i / per_pass for i in range(1, per_pass)]
-            q = inside.agg(F.percentile_approx("v", qs, 10 * per_pass).alias("q")).first()["q"]
-            cands = sorted({int(x) for x in q} | {lo + (hi - lo) // 2})
-            exact = False
+            cands = sorted({int(x) for x in (stats["q"] or [])} | {lo + (hi - lo) // 2})
         cands = [c for c in cands if lo <= c < INT64_MAX]
-        pvals = _paths_at(edges, [c + 1 for c in cands])
+        probe = {c + 1 for c in cands} | (set(cands) if exact else set())
+        if first:
+            probe.add(INT64_MAX)
+        pvals = _paths_at(edges, sorted(probe))
+        if first and pvals[INT64_MAX] <= budget:
+            return INT64_MAX, pvals[INT64_MAX]
+        first = False
         above = [c for c in cands if pvals[c + 1] > budget]
         below = [c for c in cands if pvals[c + 1] <= budget]
         if exact:
             s = above[0] if above else hi
-            break
+            return s, pvals[s] if s in pvals else _paths_at(edges, [s])[s]
         # The midpoint candidate guarantees the range shrinks every pass.
         lo = max([lo] + [c + 1 for c in below])
         hi = min([hi] + above)
-    return s, _paths_at(edges, [s])[s]
