@@ -9,8 +9,8 @@ INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 INT64_MAX = 2**63 - 1
 
-# Id caps hard-coded by the original jobs: the triangle job, the capped edge
-# count and the capped two-hop listing.
+# Default id caps of the capped jobs: the triangle job, the capped edge count
+# and the capped two-hop listing.
 TRIANGLE_JOB_CAP = 30000
 EDGE_JOB_CAP = 62500
 TWO_HOP_JOB_CAP = 100000

@@ -209,7 +209,7 @@ def loop_closures(edges: DataFrame) -> DataFrame:
 
 
 def count_closed_paths(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
-    """Open two-hop paths closed by a returning edge, counted as the original job.
+    """Open two-hop paths closed by a returning edge, as the triangle job counts them.
 
     Path edges with multiplicities a and b count a x b, the closing edge once,
     and every triangle once per rotation (not divided by 3).

@@ -438,7 +438,7 @@ def cap_for_path_budget(spark, tables_dir):
 
 
 # ---------------------------------------------------------------------------
-# Estimates (no SQL: they are judged by their error bounds)
+# Estimates (no SQL: they are checked against their error bounds)
 
 
 def approx_vertex_count(spark, tables_dir):

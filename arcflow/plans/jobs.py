@@ -89,7 +89,7 @@ def triangle_job(
     cap: int = TRIANGLE_JOB_CAP,
     resume: bool = False,
 ) -> DataFrame:
-    """Closed-path count of the original triangle job, in two stages.
+    """Closed-path count of the two-stage triangle job.
 
     Stage 1 writes the open paths x->y->z (x != z) of the capped graph to
     ``<out_dir>/Intermediate``; stage 2 reads them back and keeps those closed
