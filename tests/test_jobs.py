@@ -73,7 +73,9 @@ def _land(spark, rows, landing):
     ).coalesce(1).write.mode("append").parquet(landing)
 
 
-def test_streams_resume_without_double_counting(spark, scratch):
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_streams_resume_without_double_counting(spark, scratch, monkeypatch, compact_every):
+    monkeypatch.setattr(SJ, "COMPACT_EVERY", compact_every)
     landing = f"{scratch}/landing"
     waves = [[(1, 2), (2, 3)], [(3, 1), (3, 1), (4, 4)], [(2, 1), (1, 3), (3, 2), (5, None)]]
     for w in waves[:2]:
