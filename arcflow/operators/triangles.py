@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.operators.edges import pair_multiplicities, self_loops
-from arcflow.operators.joins import fits_broadcast
+from arcflow.operators.joins import CELL, fits_broadcast, grid_join_on_middle, hot_vertices
 
 
 def oriented_pairs(edges: DataFrame) -> DataFrame:
@@ -64,6 +64,17 @@ def _resolve(oriented: DataFrame, strategy: str) -> str:
     return "shuffle"
 
 
+def _may_have_hub_wedges(edges: DataFrame) -> bool:
+    """Whether some vertex can have more than CELL higher-ranked neighbours.
+
+    A vertex with k higher-ranked neighbours has k neighbours of degree >= k,
+    so k^2 <= 2 x (pairs) <= 2 x (edge rows).  Below CELL^2 / 2 rows no vertex
+    needs splitting, which a bounded count settles cheaply.
+    """
+    bound = CELL * CELL // 2
+    return edges.limit(bound + 1).count() > bound
+
+
 def triangle_units(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     """One row per undirected triangle {v, u, w} of the non-loop graph.
 
@@ -89,7 +100,17 @@ def triangle_units(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
         F.col("m_lh").alias("m_vw"),
         F.col("m_hl").alias("m_wv"),
     )
-    wedges = first.join(side(second), "v").where(
+    if mode == "broadcast" or not _may_have_hub_wedges(edges):
+        pairs = first.join(side(second), "v")
+    else:
+        # Split the few vertices with very many higher-ranked neighbours over a
+        # grid of tasks, so no single task enumerates all of their wedges.
+        fan = o.groupBy(F.col("lo").alias("vertex")).agg(F.count(F.lit(1)).alias("n_left"))
+        hot = hot_vertices(fan.withColumn("n_right", F.col("n_left")))
+        pairs = grid_join_on_middle(
+            first.withColumnRenamed("v", "y"), second.withColumnRenamed("v", "y"), hot
+        ).withColumnRenamed("y", "v")
+    wedges = pairs.where(
         (F.col("du") < F.col("dw")) | ((F.col("du") == F.col("dw")) & (F.col("u") < F.col("w")))
     )
     closing = o.select(

@@ -35,7 +35,7 @@ def load_edge_lines(spark: SparkSession, path: str) -> DataFrame:
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files (a file, folder or glob) as ``file, line`` rows."""
     return spark.read.text(path).select(
-        F.input_file_name().alias("file"), F.col("value").alias("line")
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
 
 

@@ -123,3 +123,15 @@ def test_cap_for_path_budget(spark, budget):
     assert paths == p(cap) and paths <= budget
     if cap < 2**63 - 1:
         assert p(cap + 1) > budget
+
+
+def test_wedge_grid_gives_the_same_counts(spark, monkeypatch):
+    from arcflow.operators import joins
+
+    monkeypatch.setattr(T, "_may_have_hub_wedges", lambda edges: True)
+    monkeypatch.setattr(T, "hot_vertices", lambda df: joins.hot_vertices(df, cell=2))
+    rows = random_graph(9, n=30, m=400)
+    _, _, closed, tri = model(rows)
+    e = edges_df(spark, rows)
+    assert T.count_triangles(e).first()[0] == tri
+    assert T.count_closed_paths(e).first()[0] == closed
