@@ -66,3 +66,47 @@ def grid_join_on_middle(left: DataFrame, right: DataFrame, hot: DataFrame) -> Da
         F.explode(F.sequence(F.lit(0), F.coalesce("rows", F.lit(1)) - 1)).alias("gr"),
     )
     return lt.join(rt, ["y", "gr", "gc"]).drop("gr", "gc")
+
+
+# Resolution of the sampling hashes: uniform integers in [0, 2^40).
+HASH_RANGE = 1 << 40
+
+
+def _hash_uniform(seed: int, cols) -> F.Column:
+    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(HASH_RANGE))
+
+
+def sampled_join_on_middle(
+    left: DataFrame, right: DataFrame, rate: float, seed: int, left_key, right_key
+) -> DataFrame:
+    """Join on ``y`` keeping each (left row, right row) pair with probability ``rate``.
+
+    Every left row gets a hash a and every right row a hash b (uniform on
+    [0, R)); a pair is kept when (a + b) mod R < rate x R.  For a fixed pair a
+    and b are independent, so the chance is exactly ``rate``, and two pairs
+    sharing a row are still independent (pairwise independence).  Right rows
+    are bucketed by b in buckets of width rate x R; a left row only meets the
+    two or three buckets its window can hit, so the join is an equi-join on
+    (y, bucket) whose output is about ``rate`` of the full pair count, and a
+    hub's pairs spread over 1/rate buckets.  ``left_key``/``right_key`` name
+    columns that identify a row.
+    """
+    if rate >= 1.0:
+        return left.join(right, "y")
+    width = max(1, int(rate * HASH_RANGE))
+    buckets = -(-HASH_RANGE // width)
+    a, b = F.col("_a"), F.col("_b")
+    lt = left.withColumn("_a", _hash_uniform(seed, left_key))
+    start = F.pmod(F.lit(HASH_RANGE) - a, F.lit(HASH_RANGE))
+    first = F.floor(start / width).cast("bigint")
+    cand = F.array(
+        first,
+        F.when(first + 1 < buckets, first + 1),
+        F.when(start + width > HASH_RANGE, F.lit(0).cast("bigint")),
+    )
+    lt = lt.withColumn("_c", F.explode(F.array_distinct(F.filter(cand, lambda c: c.isNotNull()))))
+    rt = right.withColumn("_b", _hash_uniform(seed + 1, right_key)).withColumn(
+        "_c", F.floor(F.col("_b") / width).cast("bigint")
+    )
+    joined = lt.join(rt, ["y", "_c"]).where(F.pmod(a + b, F.lit(HASH_RANGE)) < width)
+    return joined.drop("_a", "_b", "_c")

@@ -22,14 +22,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Intermediate tables and job outputs without an explicit path go below it, so
     they live on storage that every executor and a restarted driver can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -135,3 +135,27 @@ def test_wedge_grid_gives_the_same_counts(spark, monkeypatch):
     e = edges_df(spark, rows)
     assert T.count_triangles(e).first()[0] == tri
     assert T.count_closed_paths(e).first()[0] == closed
+
+
+@pytest.mark.parametrize("rate", [0.5, 0.1, 0.013, 0.9])
+def test_sampled_join_is_exactly_the_hash_rule(spark, rate):
+    from pyspark.sql import functions as F
+
+    from arcflow.operators import joins
+
+    rows = sorted(set(random_graph(11, n=40, m=900)))
+    e = edges_df(spark, rows)
+    left = e.selectExpr("src AS x", "dst AS y")
+    right = e.selectExpr("src AS y", "dst AS z")
+    got = sorted(tuple(r) for r in joins.sampled_join_on_middle(left, right, rate, 5, ["x", "y"], ["y", "z"]).select("x", "y", "z").collect())
+    width = max(1, int(rate * joins.HASH_RANGE))
+    full = left.join(right, "y").where(
+        F.pmod(
+            joins._hash_uniform(5, ["x", "y"]) + joins._hash_uniform(6, ["y", "z"]), F.lit(joins.HASH_RANGE)
+        )
+        < width
+    )
+    exp = sorted(tuple(r) for r in full.select("x", "y", "z").collect())
+    assert got == exp
+    total = left.join(right, "y").count()
+    assert abs(len(got) - rate * total) < 5 * (rate * total) ** 0.5 + 2
