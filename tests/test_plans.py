@@ -6,8 +6,16 @@ from arcflow.operators import triangles as T
 from arcflow.sources.tables import load_follow_edges
 
 
+import contextlib
+import io
+
+
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString() + df._jdf.queryExecution().optimizedPlan().toString()
+    """The extended plan text that ``explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
 
 
 def test_count_two_hop_has_no_join(spark, data_root):
