@@ -241,16 +241,30 @@ def count_closed_paths(edges: DataFrame, strategy: str = "shuffle") -> DataFrame
 
 
 def closed_fraction(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
-    """Share of open paths among distinct non-loop edges closed by a returning edge."""
-    from arcflow.operators.edges import degrees, simple_edges
+    """Share of open paths among distinct non-loop edges closed by a returning edge.
 
-    d = simple_edges(edges)
-    open_part = degrees(d).select(
-        checked_product(F.col("in_degree"), F.col("out_degree")).alias("o"), F.lit(0).alias("c")
+    Everything comes from one aggregation of unordered pairs: a pair {a, b}
+    holds the distinct edges a->b and/or b->a, which give each vertex's
+    distinct in- and out-degree (open paths are the sum of their products
+    minus the two round trips of every mutual pair), and the same pairs feed
+    the triangle enumeration (each directed triangle closes three paths).
+    """
+    pairs = pair_multiplicities(edges)
+    ab, ba = (F.col("m_ab") > 0).cast("bigint"), (F.col("m_ba") > 0).cast("bigint")
+    ends = pairs.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("a").alias("v"), ba.alias("i"), ab.alias("o")),
+                F.struct(F.col("b").alias("v"), ab.alias("i"), ba.alias("o")),
+            )
+        )
+    )
+    per_vertex = ends.groupBy("v").agg(F.sum("i").alias("i"), F.sum("o").alias("o"))
+    open_part = per_vertex.select(
+        checked_product(F.col("i"), F.col("o")).alias("o"), F.lit(0).cast("bigint").alias("c")
     )
-    back = pair_multiplicities(d).where((F.col("m_ab") > 0) & (F.col("m_ba") > 0))
-    round_trips = back.select(F.lit(-2).cast("bigint").alias("o"), F.lit(0).alias("c"))
-    closed = triangle_units(d, strategy).select(
+    round_trips = pairs.select((-2 * ab * ba).alias("o"), F.lit(0).cast("bigint").alias("c"))
+    closed = triangle_units(edges, strategy).select(
         F.lit(0).cast("bigint").alias("o"), (3 * _directed_count()).alias("c")
     )
     tot = open_part.unionByName(round_trips).unionByName(closed).agg(
