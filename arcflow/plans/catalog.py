@@ -548,6 +548,11 @@ def read_edge_text(spark, tables_dir):
     return X.parse_edge_text(lines(spark, tables_dir))
 
 
+READ_EDGE_CSV_SQL = r"""
+SELECT CAST(split_part(line, ',', 1) AS BIGINT) AS src, CAST(split_part(line, ',', 2) AS BIGINT) AS dst
+FROM edge_lines WHERE suffix(file, '.csv')"""
+
+
 def read_edge_csv(spark, tables_dir):
     """Strict read of the '.csv' files; fails on any other line."""
     return X.parse_edge_csv(X.csv_lines(lines(spark, tables_dir)))
