@@ -8,6 +8,8 @@ hub vertices over a grid of tasks.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.operators.edges import degrees, pair_multiplicities, self_loops
 from arcflow.operators.joins import fits_broadcast, grid_join_on_middle, hot_vertices
 
+log = logging.getLogger(__name__)
+
 
 def count_two_hop(edges: DataFrame) -> DataFrame:
     """Ordered pairs of edge rows (x->y, y->z): one row ``two_hop_paths``."""
@@ -59,6 +63,9 @@ def join_on_middle(left: DataFrame, right: DataFrame, strategy: str = "auto") ->
         raise ValueError(f"unknown strategy {strategy!r}")
     if strategy == "auto":
         strategy = "broadcast" if fits_broadcast(right) else "shuffle"
+    elif strategy == "broadcast" and not fits_broadcast(right):
+        log.warning("edge side exceeds the broadcast limit; using the hub-splitting shuffle join")
+        strategy = "shuffle"
     if strategy == "broadcast":
         return left.join(F.broadcast(right), "y")
     hot = hot_vertices(_degree_pairs(left, right))

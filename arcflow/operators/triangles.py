@@ -19,6 +19,8 @@ both joins, so wedges are never shuffled; ``'shuffle'`` uses sort-merge joins;
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.operators.edges import pair_multiplicities, self_loops
 from arcflow.operators.joins import CELL, fits_broadcast, grid_join_on_middle, hot_vertices
 
+log = logging.getLogger(__name__)
+
 
 def oriented_pairs(edges: DataFrame) -> DataFrame:
     """Unordered pairs oriented from lower to higher rank.
@@ -61,6 +65,8 @@ def _resolve(oriented: DataFrame, strategy: str) -> str:
         return strategy
     if fits_broadcast(oriented):
         return "broadcast"
+    if strategy == "broadcast":
+        log.warning("oriented edge table exceeds the broadcast limit; using shuffle joins")
     return "shuffle"
 
 

@@ -12,6 +12,8 @@ tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from arcflow.sources import paths_text as PT
 from arcflow.sources import tables as TB
 from arcflow.sources.tables import load_caps, table_path
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------------------
 # Table access
 
@@ -491,7 +495,8 @@ SELECT concat('2HopPaths', chr(9), concat_ws(',', x, y, z)) AS value FROM ({TWO_
 def write_labelled_paths(spark, tables_dir):
     """Write every two-hop path below the listing cap as labelled lines."""
     out = fresh_output_dir(spark, "write_labelled_paths")
-    PT.write_labelled_paths(P.two_hop_paths(graph(spark, tables_dir, TWO_HOP_JOB_CAP)), out)
+    n = PT.write_labelled_paths(P.two_hop_paths(graph(spark, tables_dir, TWO_HOP_JOB_CAP)), out)
+    log.info("2HopPaths: %d lines written to %s", n, out)
     return spark.read.schema("value string").text(out)
 
 
