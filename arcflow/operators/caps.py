@@ -178,45 +178,103 @@ def _paths_at(edges: DataFrame, caps: list[int]) -> dict[int, int]:
     return {int(r["cap"]): int(r["d_paths"]) for r in rows}
 
 
-def cap_for_path_budget(edges: DataFrame, budget: int = 10_000_000, per_pass: int = 32):
-    """Largest cap c whose capped graph has at most ``budget`` two-hop paths.
-
-    P(c) only changes at c = v + 1 for vertex ids v, and never falls.  Each pass
-    evaluates P exactly at up to ``per_pass`` candidates (quantiles of the ids
-    still in play, plus the midpoint of the id range) in one sweep and narrows
-    the range; once few ids remain they are all evaluated.  The driver only
-    ever holds a few hundred numbers.  Returns ``(cap, paths)``.
+def id_bucket(k: Column) -> Column:
+    """A non-decreasing function of a bigint id with at most 2^17 values.
+
+    Non-negative ids map to 1024 x (bit length) + (top ten bits), negative ids
+    mirror below; a bucket spans at most 2^(bits - 10) consecutive ids.  Used
+    to split running sums over ids into bounded pieces.
+    """
+
+    def positive(v: Column) -> Column:
+        e = F.length(F.bin(v))
+        return e * 1024 + F.call_function("shiftright", v, F.greatest(e - 10, F.lit(0)).cast("int"))
+
+    return F.when(k >= 0, positive(k)).otherwise(-1 - positive(-1 - k)).cast("bigint")
+
+
+def path_increments(edges: DataFrame) -> DataFrame:
+    """``k, d``: the number of two-hop paths whose largest id is exactly ``k``.
+
+    For each middle vertex y its in- and out-edges are ordered by their larger
+    id; the paths through y below a cap are the product of the two running
+    counts, and d is how much that product grows at k.  The running counts are
+    taken in two levels (per id bucket, then within a bucket), so a hub's
+    edges never have to sit in one window.
     """
-    ids = edges.select(F.explode(F.array("src", "dst")).alias("v"))
-    lo, hi = INT64_MIN, INT64_MAX  # answer s: smallest id with P(s + 1) > budget, lo <= s <= hi
-    qs = [i / per_pass for i in range(1, per_pass)]
-    first = True
-    while True:
-        inside = ids.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        stats = inside.agg(
-            F.approx_count_distinct("v").alias("n"), F.percentile_approx("v", qs, 10 * per_pass).alias("q")
-        ).first()
-        exact = stats["n"] is not None and stats["n"] <= per_pass // 2
-        if exact:
-            few = inside.distinct().limit(per_pass + 1).collect()
-            exact = len(few) <= per_pass
-        if exact:
-            cands = sorted(int(r["v"]) for r in few)
-        else:
-            cands = sorted({int(x) for x in (stats["q"] or [])} | {lo + (hi - lo) // 2})
-        cands = [c for c in cands if lo <= c < INT64_MAX]
-        probe = {c + 1 for c in cands} | (set(cands) if exact else set())
-        if first:
-            probe.add(INT64_MAX)
-        pvals = _paths_at(edges, sorted(probe))
-        if first and pvals[INT64_MAX] <= budget:
-            return INT64_MAX, pvals[INT64_MAX]
-        first = False
-        above = [c for c in cands if pvals[c + 1] > budget]
-        below = [c for c in cands if pvals[c + 1] <= budget]
-        if exact:
-            s = above[0] if above else hi
-            return s, pvals[s] if s in pvals else _paths_at(edges, [s])[s]
-        # The midpoint candidate guarantees the range shrinks every pass.
-        lo = max([lo] + [c + 1 for c in below])
-        hi = min([hi] + above)
+    key = F.greatest("src", "dst")
+    inc = edges.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("dst").alias("y"), key.alias("k"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+                F.struct(F.col("src").alias("y"), key.alias("k"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+            )
+        )
+    )
+    per = inc.groupBy("y", "k").agg(
+        F.sum("i").cast("bigint").alias("i"), F.sum("o").cast("bigint").alias("o")
+    ).withColumn("b", id_bucket(F.col("k")))
+    before = Window.partitionBy("y").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        per.groupBy("y", "b")
+        .agg(F.sum("i").alias("bi"), F.sum("o").alias("bo"))
+        .select(
+            "y",
+            "b",
+            F.coalesce(F.sum("bi").over(before), F.lit(0)).alias("oi"),
+            F.coalesce(F.sum("bo").over(before), F.lit(0)).alias("oo"),
+        )
+    )
+    inside = Window.partitionBy("y", "b").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    j = per.join(offsets, ["y", "b"])
+    prev_i = F.col("oi") + F.coalesce(F.sum("i").over(inside), F.lit(0))
+    prev_o = F.col("oo") + F.coalesce(F.sum("o").over(inside), F.lit(0))
+    steps = j.select("k", prev_i.alias("pi"), prev_o.alias("po"), "i", "o").select(
+        "k",
+        (
+            checked_product(F.col("pi") + F.col("i"), F.col("po") + F.col("o"))
+            - checked_product(F.col("pi"), F.col("po"))
+        ).alias("d"),
+    )
+    return steps.groupBy("k").agg(checked_sum(F.col("d")).alias("d")).where(F.col("d") > 0)
+
+
+def cap_for_path_budget(edges: DataFrame, budget: int = 10_000_000) -> DataFrame:
+    """Largest cap c whose capped graph keeps at most ``budget`` two-hop paths.
+
+    P(c), the paths with every id below c, is the running sum of
+    ``path_increments`` over ids below c and never falls.  The answer is the
+    first id k where the running sum passes the budget (P(k) <= budget <
+    P(k + 1)), or the largest bigint when it never does.  The running sum is
+    found in two levels: totals per id bucket (at most 2^17 rows) locate the
+    one bucket where the budget is crossed, and only that bucket's ids are
+    summed in order.  One lazy plan; returns one row ``cap, two_hop_paths``.
+    """
+    dp = path_increments(edges).withColumn("g", id_bucket(F.col("k")))
+    per_bucket = dp.groupBy("g").agg(F.sum("d").alias("gd"))
+    ahead = Window.orderBy("g").rowsBetween(Window.unboundedPreceding, -1)
+    located = per_bucket.select(
+        "g", "gd", F.coalesce(F.sum("gd").over(ahead), F.lit(0)).alias("before")
+    ).where((F.col("before") <= F.lit(budget)) & (F.col("before") + F.col("gd") > F.lit(budget)))
+    upto = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    crossing = (
+        dp.join(F.broadcast(located.select("g", "before")), "g")
+        .select("k", "d", (F.col("before") + F.sum("d").over(upto)).alias("cum"))
+        .where(F.col("cum") > F.lit(budget))
+        .select(
+            F.col("k").alias("cap"),
+            (F.col("cum") - F.col("d")).alias("two_hop_paths"),
+            F.lit(0).alias("pick"),
+        )
+    )
+    everything = dp.where(F.col("k") < F.lit(INT64_MAX)).agg(
+        F.lit(INT64_MAX).cast("bigint").alias("cap"),
+        F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("two_hop_paths"),
+        F.lit(1).alias("pick"),
+    )
+    return (
+        crossing.unionByName(everything)
+        .orderBy("pick", "cap")
+        .limit(1)
+        .select(F.col("cap").cast("bigint"), F.col("two_hop_paths").cast("bigint"))
+    )

@@ -435,10 +435,7 @@ SELECT CAST(coalesce((SELECT k FROM f), 9223372036854775807) AS BIGINT) AS cap,
 
 def cap_for_path_budget(spark, tables_dir):
     """Largest cap whose capped graph keeps at most ten million two-hop paths."""
-    g = graph(spark, tables_dir)
-    cap, _ = C.cap_for_path_budget(g, PATH_BUDGET)
-    one = C.cap_sweep(g, spark.range(1).select(F.lit(cap).cast("bigint").alias("cap")))
-    return one.select("cap", "two_hop_paths")
+    return C.cap_for_path_budget(graph(spark, tables_dir), PATH_BUDGET)
 
 
 # ---------------------------------------------------------------------------

@@ -112,10 +112,12 @@ def test_cap_sweep_in_several_passes(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("budget", [0, 5, 50, 400, 10**9])
-def test_cap_for_path_budget(spark, budget):
-    rows = random_graph(8, n=25, m=120)
+@pytest.mark.parametrize("spread", [1, 10**9])
+def test_cap_for_path_budget(spark, budget, spread):
+    # Spread ids far apart (and below zero) so they fall in many id buckets.
+    rows = [(s * spread - 7 * spread, d * spread - 7 * spread) for s, d in random_graph(8, n=25, m=120)]
     e = edges_df(spark, rows)
-    cap, paths = C.cap_for_path_budget(e, budget, per_pass=4)
+    cap, paths = tuple(C.cap_for_path_budget(e, budget).first())
 
     def p(c):
         return model([(s, d) for s, d in rows if s < c and d < c])[0]
@@ -159,3 +161,20 @@ def test_sampled_join_is_exactly_the_hash_rule(spark, rate):
     assert got == exp
     total = left.join(right, "y").count()
     assert abs(len(got) - rate * total) < 5 * (rate * total) ** 0.5 + 2
+
+
+def test_id_bucket_never_decreases(spark):
+    from pyspark.sql import functions as F
+
+    vals = {-(2**63), 2**63 - 1, 0, 1, -1, 1023, 1024, 1025, -1024, -1025}
+    for e in range(1, 63):
+        vals |= {2**e - 1, 2**e, 2**e + 1, -(2**e), -(2**e) - 1, 3 * 2**e // 2}
+    rng = random.Random(3)
+    vals |= {rng.randrange(-(2**63), 2**63) for _ in range(2000)}
+    vals = sorted(v for v in vals if -(2**63) <= v < 2**63)
+    df = spark.createDataFrame([(v,) for v in vals], "k bigint")
+    got = [(r["k"], r["b"]) for r in df.select("k", C.id_bucket(F.col("k")).alias("b")).collect()]
+    got.sort()
+    buckets = [b for _, b in got]
+    assert buckets == sorted(buckets)
+    assert len(set(buckets)) <= 2**17
