@@ -11,6 +11,7 @@ def lines_df(spark, texts, file="crawl/a.txt"):
 
 
 def test_tokens_and_reasons(spark):
+    # Edge text made up for the test, well-formed and deliberately malformed.
     texts = [
         "",
         "   \t ",
@@ -27,7 +28,7 @@ def test_tokens_and_reasons(spark):
         "1 , 2",
         "99999999999999999999,1",
         "-9223372036854775808,9223372036854775807",
-        "１,2",  # full-width digit one, made up for the test
+        "１,2",  # full-width digit one
         "1,2\u000b",
     ]
     df = lines_df(spark, texts)
@@ -68,6 +69,7 @@ def test_read_edge_text_tolerant_layout(spark):
     assert sorted(tuple(r) for r in X.parse_edge_text(df).collect()) == [(1, 2), (1, 2), (2, 3), (7, 7)]
 
 
+# Malformed tokens made up for the test.
 @pytest.mark.parametrize("bad", ["src,dst", "1", "1,", ";", "１,2", "12345678901234567890,1"])
 def test_read_edge_text_fails_on_bad_token(spark, bad):
     df = lines_df(spark, ["1,2", "3,4 " + bad])
@@ -82,6 +84,7 @@ def test_read_edge_csv(spark):
     assert sorted(tuple(r) for r in X.parse_edge_csv(ok).collect()) == [(-3, 4), (1, 2), (7, 7)]
 
 
+# Lines that break the strict one-edge form, made up for the test.
 @pytest.mark.parametrize("bad", ["", "1,2 2,3", "1,2 ", "1,2,9", "src,dst", "1", "1,", "1,2\r"])
 def test_read_edge_csv_fails(spark, bad):
     df = lines_df(spark, ["1,2", bad], file="e.csv")
