@@ -110,3 +110,19 @@ def sampled_join_on_middle(
     )
     joined = lt.join(rt, ["y", "_c"]).where(F.pmod(a + b, F.lit(HASH_RANGE)) < width)
     return joined.drop("_a", "_b", "_c")
+
+
+def skew_safe_lookup(df: DataFrame, key: str, table: DataFrame, weight: str, top: int = HOT_LIMIT) -> DataFrame:
+    """Inner join ``df`` with a one-row-per-key ``table`` on ``key``, safe for hot keys.
+
+    ``weight`` is a column of ``table`` that counts the ``df`` rows per key
+    (such as a degree).  The ``top`` heaviest keys (a bounded list) are joined
+    by broadcast, so their rows never gather in one task; only the other rows
+    are shuffled, and none of their keys holds more than total / ``top`` rows.
+    """
+    hot = F.broadcast(table.orderBy(F.col(weight).desc()).limit(top))
+    marked = df.join(hot, key, "left")
+    extra = [c for c in table.columns if c != key]
+    found = marked.where(F.col(weight).isNotNull())
+    rest = marked.where(F.col(weight).isNull()).drop(*extra).join(table, key)
+    return found.unionByName(rest)

@@ -26,17 +26,27 @@ from pyspark.sql import functions as F
 
 from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.operators.edges import pair_multiplicities, self_loops
-from arcflow.operators.joins import CELL, fits_broadcast, grid_join_on_middle, hot_vertices
+from arcflow.operators.joins import (
+    CELL,
+    fits_broadcast,
+    grid_join_on_middle,
+    hot_vertices,
+    skew_safe_lookup,
+)
 
 log = logging.getLogger(__name__)
 
 
-def oriented_pairs(edges: DataFrame) -> DataFrame:
+def oriented_pairs(edges: DataFrame, split_hot: bool = False) -> DataFrame:
     """Unordered pairs oriented from lower to higher rank.
 
     Columns: ``lo, hi`` (lo ranks below hi), ``d_hi`` (hi's distinct-neighbour
     count, used to compare ranks later), ``m_lh`` and ``m_hl`` (rows lo->hi and
     hi->lo in the bag, 0 when absent).
+
+    With ``split_hot`` the degree lookups broadcast the heaviest vertices and
+    shuffle only the rest (see ``skew_safe_lookup``); without it Spark's
+    adaptive skew handling splits oversized partitions.
     """
     pairs = pair_multiplicities(edges)
     deg = pairs.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(
@@ -44,7 +54,10 @@ def oriented_pairs(edges: DataFrame) -> DataFrame:
     )
     da = deg.select(F.col("v").alias("a"), F.col("d").alias("da"))
     db = deg.select(F.col("v").alias("b"), F.col("d").alias("db"))
-    ranked = pairs.join(da, "a").join(db, "b")
+    if split_hot:
+        ranked = skew_safe_lookup(skew_safe_lookup(pairs, "a", da, "da"), "b", db, "db")
+    else:
+        ranked = pairs.join(da, "a").join(db, "b")
     a_low = F.col("da") <= F.col("db")  # a < b, so a tie in degree keeps a lower
     return ranked.select(
         F.when(a_low, F.col("a")).otherwise(F.col("b")).alias("lo"),
@@ -68,11 +81,12 @@ def _resolve(oriented: DataFrame, strategy: str) -> str:
 
 
 def _may_have_hub_wedges(edges: DataFrame) -> bool:
-    """Whether some vertex can have more than CELL higher-ranked neighbours.
+    """Whether the graph is large enough for hot vertices to matter.
 
     A vertex with k higher-ranked neighbours has k neighbours of degree >= k,
     so k^2 <= 2 x (pairs) <= 2 x (edge rows).  Below CELL^2 / 2 rows no vertex
-    needs splitting, which a bounded count settles cheaply.
+    needs its wedges split, and no vertex's rows are enough to unbalance a
+    join; a bounded count settles this cheaply.
     """
     bound = CELL * CELL // 2
     return edges.limit(bound + 1).count() > bound
@@ -84,7 +98,8 @@ def triangle_units(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     v is the lowest-ranked vertex and u ranks below w.  ``m_xy`` columns hold
     the number of x->y rows for all six ordered pairs.
     """
-    o = oriented_pairs(edges)
+    large = _may_have_hub_wedges(edges)
+    o = oriented_pairs(edges, split_hot=large)
     if strategy != "shuffle":
         o = o.checkpoint()
     mode = _resolve(o, strategy)
@@ -103,7 +118,7 @@ def triangle_units(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
         F.col("m_lh").alias("m_vw"),
         F.col("m_hl").alias("m_wv"),
     )
-    if mode == "broadcast" or not _may_have_hub_wedges(edges):
+    if mode == "broadcast" or not large:
         pairs = first.join(side(second), "v")
     else:
         # Split the few vertices with very many higher-ranked neighbours over a

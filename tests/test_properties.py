@@ -127,11 +127,14 @@ def test_cap_for_path_budget(spark, budget, spread):
         assert p(cap + 1) > budget
 
 
-def test_wedge_grid_gives_the_same_counts(spark, monkeypatch):
+def test_hot_vertex_paths_give_the_same_counts(spark, monkeypatch):
     from arcflow.operators import joins
 
     monkeypatch.setattr(T, "_may_have_hub_wedges", lambda edges: True)
     monkeypatch.setattr(T, "hot_vertices", lambda df: joins.hot_vertices(df, cell=2))
+    monkeypatch.setattr(
+        T, "skew_safe_lookup", lambda df, key, table, weight: joins.skew_safe_lookup(df, key, table, weight, top=3)
+    )
     rows = random_graph(9, n=30, m=400)
     _, _, closed, tri = model(rows)
     e = edges_df(spark, rows)
