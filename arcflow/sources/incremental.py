@@ -15,6 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arcflow.operators.joins import fits_broadcast
 from arcflow.sources.edge_text import TOKEN_TABLE_SCHEMA, tokens
 from arcflow.streaming.batches import commit_batch, committed, read_batches
 
@@ -31,7 +32,12 @@ def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def append_new_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> int:
     """Append the files of ``lines`` not loaded before; returns the batch id used."""
-    new_lines = lines.join(loaded_files(spark, table_dir), "file", "left_anti")
+    loaded = loaded_files(spark, table_dir)
+    # A single file may hold a large share of the lines, so the list of loaded
+    # files is broadcast when it fits rather than shuffling lines by file.
+    if fits_broadcast(loaded):
+        loaded = F.broadcast(loaded)
+    new_lines = lines.join(loaded, "file", "left_anti")
     toks = tokens(new_lines).withColumn(
         "kind", F.when(F.col("reason").isNull(), F.lit("edge")).otherwise(F.lit("bad"))
     )
