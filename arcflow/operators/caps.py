@@ -134,8 +134,8 @@ def feasibility_report(edges: DataFrame, caps_df: DataFrame, strategy: str = "sh
     below the cap, and its edge multiplicities are the same there.
     """
     from arcflow.operators.triangles import (
-        _closed_weight,
-        _directed_count,
+        closed_weight,
+        directed_count,
         loop_closures,
         triangle_units,
     )
@@ -143,8 +143,8 @@ def feasibility_report(edges: DataFrame, caps_df: DataFrame, strategy: str = "sh
     caps = _cap_list(caps_df)
     units = triangle_units(edges, strategy).select(
         F.greatest("v", "u", "w").alias("k"),
-        _closed_weight().alias("c"),
-        _directed_count().alias("t"),
+        closed_weight().alias("c"),
+        directed_count().alias("t"),
     )
     loops = loop_closures(edges).select(F.greatest("a", "b").alias("k"), F.col("p").alias("c"), F.lit(0).cast("bigint").alias("t"))
     items = units.unionByName(loops)

@@ -31,6 +31,7 @@ from arcflow.operators.joins import (
     fits_broadcast,
     grid_join_on_middle,
     hot_vertices,
+    sampled_join_on_middle,
     skew_safe_lookup,
 )
 
@@ -80,7 +81,7 @@ def _resolve(oriented: DataFrame, strategy: str) -> str:
     return "shuffle"
 
 
-def _may_have_hub_wedges(edges: DataFrame) -> bool:
+def is_large_graph(edges: DataFrame) -> bool:
     """Whether the graph is large enough for hot vertices to matter.
 
     A vertex with k higher-ranked neighbours has k neighbours of degree >= k,
@@ -98,37 +99,49 @@ def triangle_units(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     v is the lowest-ranked vertex and u ranks below w.  ``m_xy`` columns hold
     the number of x->y rows for all six ordered pairs.
     """
-    large = _may_have_hub_wedges(edges)
+    large = is_large_graph(edges)
     o = oriented_pairs(edges, split_hot=large)
     if strategy != "shuffle":
         o = o.checkpoint()
-    mode = _resolve(o, strategy)
+    return units_from_oriented(o, _resolve(o, strategy), large)
+
+
+def units_from_oriented(
+    o: DataFrame, mode: str = "shuffle", large: bool = False, sample_rate: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """Triangle rows from an oriented pair table (see ``triangle_units``).
+
+    ``mode`` is 'shuffle' or 'broadcast' (the oriented table replicated for
+    both joins).  With ``large`` a shuffle splits hub wedges over a grid.  With
+    ``sample_rate`` below 1 each wedge is drawn with that probability before it
+    is formed (``sampled_join_on_middle``), so only the drawn ones are closed.
+    """
     side = F.broadcast if mode == "broadcast" else (lambda df: df)
     first = o.select(
-        F.col("lo").alias("v"),
+        F.col("lo").alias("y"),
         F.col("hi").alias("u"),
         F.col("d_hi").alias("du"),
         F.col("m_lh").alias("m_vu"),
         F.col("m_hl").alias("m_uv"),
     )
     second = o.select(
-        F.col("lo").alias("v"),
+        F.col("lo").alias("y"),
         F.col("hi").alias("w"),
         F.col("d_hi").alias("dw"),
         F.col("m_lh").alias("m_vw"),
         F.col("m_hl").alias("m_wv"),
     )
-    if mode == "broadcast" or not large:
-        pairs = first.join(side(second), "v")
+    if sample_rate < 1.0:
+        pairs = sampled_join_on_middle(first, second, sample_rate, seed, ["y", "u"], ["y", "w"])
+    elif mode == "broadcast" or not large:
+        pairs = first.join(side(second), "y")
     else:
         # Split the few vertices with very many higher-ranked neighbours over a
         # grid of tasks, so no single task enumerates all of their wedges.
         fan = o.groupBy(F.col("lo").alias("vertex")).agg(F.count(F.lit(1)).alias("n_left"))
         hot = hot_vertices(fan.withColumn("n_right", F.col("n_left")))
-        pairs = grid_join_on_middle(
-            first.withColumnRenamed("v", "y"), second.withColumnRenamed("v", "y"), hot
-        ).withColumnRenamed("y", "v")
-    wedges = pairs.where(
+        pairs = grid_join_on_middle(first, second, hot)
+    wedges = pairs.withColumnRenamed("y", "v").where(
         (F.col("du") < F.col("dw")) | ((F.col("du") == F.col("dw")) & (F.col("u") < F.col("w")))
     )
     closing = o.select(
@@ -152,11 +165,11 @@ def _cycle_b() -> Column:
     return (F.col("m_vw") > 0) & (F.col("m_wu") > 0) & (F.col("m_uv") > 0)
 
 
-def _directed_count() -> Column:
+def directed_count() -> Column:
     return _cycle_a().cast("bigint") + _cycle_b().cast("bigint")
 
 
-def _closed_weight() -> Column:
+def closed_weight() -> Column:
     """Closed x->y->z paths inside one triangle, path edges weighted."""
 
     def around(p: str, q: str, r: str) -> Column:
@@ -174,7 +187,7 @@ def _closed_weight() -> Column:
 def count_triangles(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     """Distinct directed triangles (three different vertices), rotations once."""
     units = triangle_units(edges, strategy)
-    return units.agg(checked_sum(_directed_count()).alias("triangles"))
+    return units.agg(checked_sum(directed_count()).alias("triangles"))
 
 
 def _rotations(units: DataFrame) -> DataFrame:
@@ -204,7 +217,7 @@ def list_triangles(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
 def triangles_per_vertex(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     """Distinct directed triangles each vertex belongs to (vertices in none absent)."""
     units = triangle_units(edges, strategy).where(_cycle_a() | _cycle_b())
-    n = _directed_count()
+    n = directed_count()
     return (
         units.select(F.explode(F.array("v", "u", "w")).alias("vertex"), n.alias("n"))
         .groupBy("vertex")
@@ -253,7 +266,7 @@ def count_closed_paths(edges: DataFrame, strategy: str = "shuffle") -> DataFrame
     Path edges with multiplicities a and b count a x b, the closing edge once,
     and every triangle once per rotation (not divided by 3).
     """
-    tri = triangle_units(edges, strategy).select(_closed_weight().alias("p"))
+    tri = triangle_units(edges, strategy).select(closed_weight().alias("p"))
     loops = loop_closures(edges).select("p")
     return tri.unionByName(loops).agg(checked_sum(F.col("p")).alias("closed_paths"))
 
@@ -283,7 +296,7 @@ def closed_fraction(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     )
     round_trips = pairs.select((-2 * ab * ba).alias("o"), F.lit(0).cast("bigint").alias("c"))
     closed = triangle_units(edges, strategy).select(
-        F.lit(0).cast("bigint").alias("o"), (3 * _directed_count()).alias("c")
+        F.lit(0).cast("bigint").alias("o"), (3 * directed_count()).alias("c")
     )
     tot = open_part.unionByName(round_trips).unionByName(closed).agg(
         checked_sum(F.col("o")).alias("open_paths"), checked_sum(F.col("c")).alias("closed_paths")

@@ -130,7 +130,7 @@ def test_cap_for_path_budget(spark, budget, spread):
 def test_hot_vertex_paths_give_the_same_counts(spark, monkeypatch):
     from arcflow.operators import joins
 
-    monkeypatch.setattr(T, "_may_have_hub_wedges", lambda edges: True)
+    monkeypatch.setattr(T, "is_large_graph", lambda edges: True)
     monkeypatch.setattr(T, "hot_vertices", lambda df: joins.hot_vertices(df, cell=2))
     monkeypatch.setattr(
         T, "skew_safe_lookup", lambda df, key, table, weight: joins.skew_safe_lookup(df, key, table, weight, top=3)
