@@ -169,15 +169,6 @@ def feasibility_report(edges: DataFrame, caps_df: DataFrame, strategy: str = "sh
     )
 
 
-def _paths_at(edges: DataFrame, caps: list[int]) -> dict[int, int]:
-    """Two-hop paths under each cap of a short list (one distributed pass)."""
-    spark = edges.sparkSession
-    caps = sorted(set(caps))
-    caps_df = spark.createDataFrame([(c,) for c in caps], "cap bigint")
-    rows = _per_cap(caps_df, caps, _edge_buckets(edges, caps), ["d_paths"]).collect()
-    return {int(r["cap"]): int(r["d_paths"]) for r in rows}
-
-
 def id_bucket(k: Column) -> Column:
     """A non-decreasing function of a bigint id with at most 2^17 values.
 
