@@ -80,13 +80,22 @@ def _edge_buckets(edges: DataFrame, caps: list[int]) -> DataFrame:
 
 
 def _per_cap(caps_df: DataFrame, caps: list[int], buckets: DataFrame, measures: list[str]) -> DataFrame:
-    """Running sums: cap number j (1-based) collects every bucket r < j."""
-    j = caps_df.where(F.col("cap").isin(caps)).select("cap", cap_bucket(F.col("cap"), caps).alias("j"))
+    """Running sums: cap number j (1-based) collects every bucket r < j.
+
+    The bucket index runs over 0..len(caps)-1 (at most MAX_CAPS_PER_PASS rows),
+    so the running sum is a window over a tiny table and each cap picks its
+    value with an equi-join.
+    """
+    spark = buckets.sparkSession
     b = buckets.groupBy("r").agg(*[F.sum(m).alias(m) for m in measures])
-    joined = j.join(F.broadcast(b), F.col("r") < F.col("j"), "left")
-    return joined.groupBy("cap").agg(
-        *[F.coalesce(checked_sum(F.col(m)), F.lit(0)).cast("bigint").alias(m) for m in measures]
+    index = spark.range(len(caps)).select(F.col("id").cast("int").alias("r"))
+    upto = Window.orderBy("r").rowsBetween(Window.unboundedPreceding, 0)
+    running = index.join(F.broadcast(b), "r", "left").select(
+        (F.col("r") + 1).alias("j"),
+        *[F.coalesce(F.sum(F.coalesce(F.col(m), F.lit(0))).over(upto), F.lit(0)).cast("bigint").alias(m) for m in measures],
     )
+    j = caps_df.where(F.col("cap").isin(caps)).select("cap").distinct().select("cap", cap_bucket(F.col("cap"), caps).alias("j"))
+    return j.join(F.broadcast(running), "j").select("cap", *measures)
 
 
 def _cap_list(caps_df: DataFrame) -> list[int]:
