@@ -1,4 +1,4 @@
-"""Column expressions that split raw edge text into tokens and judge them.
+"""Column expressions that split raw edge text into tokens and classify them.
 
 A line splits into tokens at runs of ASCII space, tab, CR, LF or FF.  A token
 splits at commas; it is an edge when it has at least two fields and each of the
