@@ -116,3 +116,31 @@ def test_stream_ingest(spark, scratch):
     SJ.start_ingest(SJ.line_rows(spark, landing), f"{scratch}/tbl", f"{scratch}/ck", available_now=True).awaitTermination()
     assert sorted((r["src"], r["dst"]) for r in X.typed_edges(spark, f"{scratch}/tbl").collect()) == [(1, 2), (3, 4), (5, 6)]
     assert X.quarantine(spark, f"{scratch}/tbl").count() == 1
+
+
+def test_replayed_and_interrupted_batches_count_once(spark, scratch):
+    from arcflow.streaming.batches import commit_batch
+
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "src bigint, dst bigint")
+
+    tri, hop = f"{scratch}/tri", f"{scratch}/hop"
+    batches = [[(1, 2), (2, 3)], [(3, 1), (2, 1)], [(1, 3), (3, 2), (1, 2)]]
+    seen = []
+    for bid, b in enumerate(batches):
+        seen += b
+        SJ.apply_triangle_batch(rows(b), bid, tri)
+        SJ.apply_triangle_batch(rows(b), bid, tri)  # the same batch replayed
+        changed = SJ._degree_updates(rows(seen)).join(
+            SJ._degree_updates(rows(b)).select("vertex"), "vertex", "left_semi"
+        )
+        if bid == 2:
+            # Stopped after the degree rows committed, before the total did.
+            commit_batch(changed, f"{hop}/degrees", bid)
+        SJ.apply_two_hop_batch(changed, bid, hop)
+        SJ.apply_two_hop_batch(changed, bid, hop)
+    assert SJ.latest_total(spark, f"{tri}/total").first()[0] == 2
+    out_ = {}
+    for s, d in seen:
+        out_.setdefault(s, []).append(d)
+    assert SJ.latest_total(spark, f"{hop}/total").first()[0] == sum(len(out_.get(y, [])) for _, y in seen)
