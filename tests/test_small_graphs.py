@@ -97,3 +97,25 @@ def test_wide_ids(spark):
     e = edges_df(spark, [(3_000_000_000, 1), (1, 2), (-(2**31) - 1, 3_000_000_000)])
     r = E.wide_id_edges(e).first()
     assert (r["edges"], r["wide_edges"], r["wide_vertices"]) == (3, 2, 2)
+
+
+def test_extreme_ids(spark):
+    lo, hi = -(2**63), 2**63 - 1
+    rows = [(lo, 0), (0, hi), (hi, lo), (hi, hi), (lo, 0)]
+    e = edges_df(spark, rows)
+    assert T.count_triangles(e).first()[0] == 1
+    assert sorted(tuple(r) for r in T.list_triangles(e).collect()) == [(lo, 0, hi)]
+    # The doubled lo->0 edge counts twice in the two paths it starts or ends.
+    assert T.count_closed_paths(e).first()[0] == 5
+    # Plus 0->hi->hi and hi->hi->lo through the self-loop, which nothing closes.
+    assert P.count_open_paths(e).first()[0] == 7
+
+
+def test_budget_search_with_extreme_ids(spark):
+    from arcflow.operators import caps as C
+
+    lo, hi = -(2**63), 2**63 - 1
+    e = edges_df(spark, [(lo, 0), (0, hi), (hi, lo), (hi, hi)])
+    # Every path runs through 0 -> hi or hi -> ..., so no cap up to hi keeps one.
+    assert tuple(C.cap_for_path_budget(e, 0).first()) == (hi, 0)
+    assert tuple(C.cap_for_path_budget(e, 10**6).first()) == (hi, 0)
