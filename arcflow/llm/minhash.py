@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.llm.components import connected_components
+from arcflow.llm.idfilter import IdFilter
 from arcflow.llm.scratch import materialised
 from arcflow.llm.words import mixed, word_hashes
 
@@ -95,7 +96,8 @@ def _signatures(docs: DataFrame, how: MinHash) -> DataFrame:
                 if len(s):
                     sig = signature(s, a, b)
                     digests.append(xxhash.xxh3_128_digest(s.tobytes()))
-                    sigs.append(sig.tobytes())
+                    # One byte per minimum is enough to see that most differ.
+                    sigs.append(sig.astype(np.uint8).tobytes())
                     keys.append(_band_keys(sig, how.bands))
                 else:
                     digests.append(None)
@@ -117,9 +119,13 @@ def _signatures(docs: DataFrame, how: MinHash) -> DataFrame:
     )
 
 
-def _full_sets(docs: DataFrame, how: MinHash) -> DataFrame:
+def _full_sets(docs: DataFrame, ids: DataFrame, how: MinHash) -> DataFrame:
+    """``(id, shingles)`` of the documents that ``ids`` names, and perhaps of some more."""
+    wanted = IdFilter(ids)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.may_hold(batch.column(0).to_numpy())))
             sets = [shingle_set(t.as_py(), how.words).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
@@ -149,7 +155,7 @@ def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, how: MinHash) -
     least, percent = how.least_agreement(), how.percent
 
     def agree(p, q) -> bool:
-        return np.count_nonzero(np.frombuffer(p, np.uint32) == np.frombuffer(q, np.uint32)) >= least
+        return np.count_nonzero(np.frombuffer(p, np.uint8) == np.frombuffer(q, np.uint8)) >= least
 
     def similar(p, q) -> bool:
         x, y = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
@@ -159,7 +165,7 @@ def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, how: MinHash) -
 
     close = materialised(_keep_pairs(_both_sides(pairs, signed, "sig"), "sig", agree), "close-pairs")
     ends = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    sets = materialised(_full_sets(docs.join(ends, "id", "left_semi"), how), "full-sets")
+    sets = materialised(_full_sets(docs, ends, how), "full-sets")
     return materialised(_keep_pairs(_both_sides(close, sets, "shingles"), "shingles", similar), "links")
 
 
