@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arcflow.llm import decontaminate, minhash, packing, topk, warc
+from arcflow.llm import decontaminate, language, minhash, packing, pii, quality, topk, warc, wrappers
 from arcflow.session import fresh_output_dir
 from arcflow.sources.tables import table_path
 
@@ -53,3 +53,27 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a third of them is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.fit(docs.where(~held_out))
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document and whether the classifier accepts it."""
+    docs = _table(spark, tables_dir, "documents")
+    return quality.grade(docs, quality.fit(docs)).select("doc_id", "quality", "accepted")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data or secrets."""
+    return pii.find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.extract_text(_table(spark, tables_dir, "pages"))
