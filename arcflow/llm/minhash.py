@@ -197,12 +197,13 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_col: str = "do
     signed = materialised(_signatures(docs, how), "signatures")
     usable = signed.where("n > 0 AND id IS NOT NULL")
     classes = materialised(usable.groupBy("digest").agg(F.min("id").alias("first")), "classes")
-    firsts = classes.select(F.col("first").alias("id"))
+    # As many ids as there are different texts: too many to broadcast.
+    firsts = classes.select(F.col("first").alias("id")).hint("merge")
     chosen = usable.join(firsts, "id", "left_semi")
 
     rows = chosen.select("id", "n", F.explode("keys").alias("key"))
     pivots = rows.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("id").alias("h"), "id", "n")).alias("pivot"), F.count("*").alias("size")
+        F.min(F.struct("id", "n")).alias("pivot"), F.count("*").alias("size")
     )
     met = materialised(
         rows.join(pivots.where("size > 1"), "key").select(
