@@ -52,7 +52,3 @@ def token_reason(token: Column) -> Column:
         .when(~both_int, F.lit(REASON_NOT_INT))
         .when(f1.try_cast("bigint").isNull() | f2.try_cast("bigint").isNull(), F.lit(REASON_RANGE))
     )
-
-
-def is_edge_token(token: Column) -> Column:
-    return token_reason(token).isNull()

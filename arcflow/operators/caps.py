@@ -23,7 +23,6 @@ from arcflow.functions.ids import INT64_MAX
 # Larger CASE trees outgrow whole-stage code generation; more caps run in
 # further exact passes.
 MAX_CAPS_PER_PASS = 64
-INT64_MIN = -(2**63)
 
 
 def cap_bucket(key: Column, caps: list[int]) -> Column:

@@ -147,10 +147,6 @@ def reciprocity(edges: DataFrame) -> DataFrame:
     )
 
 
-def vertices(edges: DataFrame) -> DataFrame:
-    """Distinct ids appearing as either end of an edge."""
-    return edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-
 
 def count_vertices(edges: DataFrame) -> DataFrame:
     """Number of distinct ids: one row ``vertices``."""

@@ -27,10 +27,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()

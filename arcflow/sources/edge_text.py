@@ -99,13 +99,6 @@ def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_edge_csv(lines_from_files(spark, path))
 
 
-def valid_edges(lines: DataFrame) -> DataFrame:
-    """Typed edge rows of every valid token (malformed ones are left out)."""
-    t = tokens(lines)
-    return t.where(F.col("reason").isNull()).select(
-        "line_id", "token_no", "file", "line_no", "src", "dst"
-    )
-
 
 def malformed_tokens(lines: DataFrame) -> DataFrame:
     """The quarantine: every malformed token with its location and reason."""
