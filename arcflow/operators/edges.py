@@ -147,6 +147,23 @@ def reciprocity(edges: DataFrame) -> DataFrame:
     )
 
 
+def degree_assortativity(edges: DataFrame) -> DataFrame:
+    """Whether much-followed vertices follow much-followed ones.
+
+    One row: ``edges``, the distinct non-loop edges, and ``assortativity``, the
+    correlation of the follower counts of their two ends.  It is null without
+    edges, or when one end has the same count on all of them.
+    """
+    d = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    followers = d.groupBy(F.col("dst").alias("v")).agg(F.count("*").alias("n"))
+    ends = (
+        d.join(followers.select(F.col("v").alias("dst"), F.col("n").alias("y")), "dst")
+        .join(followers.select(F.col("v").alias("src"), F.col("n").alias("x")), "src", "left")
+        .select(F.coalesce("x", F.lit(0)).cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    )
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return ends.agg(F.count("*").alias("edges"), F.when(varied, F.corr("x", "y")).alias("assortativity"))
+
 
 def count_vertices(edges: DataFrame) -> DataFrame:
     """Number of distinct ids: one row ``vertices``."""

@@ -199,6 +199,17 @@ def reciprocity(spark, tables_dir):
     return E.reciprocity(graph(spark, tables_dir))
 
 
+DEGREE_ASSORTATIVITY_SQL = f"""
+WITH d AS {D_SQL}, f AS (SELECT dst AS v, count(*) AS n FROM d GROUP BY dst),
+e AS (SELECT coalesce(a.n, 0) AS x, b.n AS y FROM d LEFT JOIN f a ON d.src = a.v JOIN f b ON d.dst = b.v)
+SELECT count(*) AS edges,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS assortativity FROM e"""
+
+
+def degree_assortativity(spark, tables_dir):
+    return E.degree_assortativity(graph(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Two-hop paths
 
