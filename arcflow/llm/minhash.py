@@ -23,6 +23,7 @@ from arcflow.llm.scratch import materialised
 from arcflow.llm.words import mixed, word_hashes
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_SHINGLES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -132,6 +133,28 @@ def _full_sets(docs: DataFrame, ids: DataFrame, how: MinHash) -> DataFrame:
     return docs.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "id bigint, shingles binary")
 
 
+def _shared_keys(signed: DataFrame, pivots: DataFrame) -> DataFrame:
+    """``(id, n, key)`` for the band keys that ``pivots`` names, and perhaps for some more.
+
+    Most keys occur in one document only.  Left out here, they are not shuffled.
+    """
+    wanted = IdFilter(pivots.select(F.col("key").alias("id")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(2)
+            flat = keys.flatten()
+            row = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
+            shared = wanted.may_hold(flat.to_numpy())
+            row = pa.array(row[shared])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), flat.filter(pa.array(shared))],
+                names=["id", "n", "key"],
+            )
+
+    return signed.select("id", "n", "keys").mapInArrow(run, "id bigint, n bigint, key bigint")
+
+
 def _both_sides(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """``pairs (a, b)`` with the value of ``name`` for either end."""
     side = lambda c: values.select(F.col("id").alias(c), F.col(name).alias(f"{name}_{c}"))
@@ -150,8 +173,53 @@ def _keep_pairs(pairs: DataFrame, name: str, test) -> DataFrame:
     return pairs.select("a", "b", f"{name}_a", f"{name}_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, how: MinHash) -> DataFrame:
-    """The pairs that are truly similar: by signature first, then on full sets."""
+def _keep_pairs_in_blocks(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
+    """Pairs whose shingle sets pass ``test``, for ids that have many partners each.
+
+    Ids with a common partner are gathered in blocks of about ``BLOCK_SHINGLES``
+    shingles, so a set travels once per block and not once per pair.
+    """
+    sizes = sets.select(F.col("id").alias("b"), F.octet_length("shingles").alias("bytes"))
+    home = pairs.groupBy("b").agg(F.min("a").alias("family")).join(sizes, "b")
+    parts = home.groupBy("family").agg(F.ceil(F.sum("bytes") / (8 * BLOCK_SHINGLES)).alias("parts"))
+    placed = materialised(
+        home.join(parts, "family").select("b", "family", F.pmod(F.xxhash64("b"), F.greatest("parts", F.lit(1))).alias("part")),
+        "blocks",
+    )
+    blocks = (
+        placed.join(sets.withColumnRenamed("id", "b"), "b")
+        .groupBy("family", "part")
+        .agg(F.collect_list(F.struct("b", "shingles")).alias("block"))
+    )
+    asked = (
+        pairs.join(placed, "b")
+        .groupBy("a", "family", "part")
+        .agg(F.collect_list("b").alias("partners"))
+        .join(sets.withColumnRenamed("id", "a"), "a")
+        .join(blocks, ["family", "part"])
+        .select("a", "shingles", "partners", "block")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = [], []
+            for a, x, partners, block in zip(*batch.columns, strict=True):
+                members = block.values
+                there = dict(zip(members.field("b").to_pylist(), members.field("shingles"), strict=True))
+                for b in partners.as_py():
+                    if test(x.as_buffer(), there[b].as_buffer()):
+                        left.append(a.as_py())
+                        right.append(b)
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+
+    return asked.mapInArrow(run, "a bigint, b bigint")
+
+
+def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, how: MinHash, in_blocks: bool = False) -> DataFrame:
+    """The pairs that are truly similar: by signature first, then on full sets.
+
+    ``in_blocks`` suits pairs in which most ids have many partners.
+    """
     least, percent = how.least_agreement(), how.percent
 
     def agree(p, q) -> bool:
@@ -166,6 +234,8 @@ def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, how: MinHash) -
     close = materialised(_keep_pairs(_both_sides(pairs, signed, "sig"), "sig", agree), "close-pairs")
     ends = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
     sets = materialised(_full_sets(docs, ends, how), "full-sets")
+    if in_blocks:
+        return materialised(_keep_pairs_in_blocks(close, sets, similar), "links")
     return materialised(_keep_pairs(_both_sides(close, sets, "shingles"), "shingles", similar), "links")
 
 
@@ -201,12 +271,15 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_col: str = "do
     firsts = classes.select(F.col("first").alias("id")).hint("merge")
     chosen = usable.join(firsts, "id", "left_semi")
 
-    rows = chosen.select("id", "n", F.explode("keys").alias("key"))
-    pivots = rows.groupBy("key").agg(
-        F.min(F.struct("id", "n")).alias("pivot"), F.count("*").alias("size")
+    pivots = materialised(
+        chosen.select("id", "n", F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg(F.min(F.struct("id", "n")).alias("pivot"), F.count("*").alias("size"))
+        .where("size > 1"),
+        "pivots",
     )
     met = materialised(
-        rows.join(pivots.where("size > 1"), "key").select(
+        _shared_keys(usable, pivots).join(firsts, "id", "left_semi").join(pivots, "key").select(
             "key", "id", "n", F.col("pivot.id").alias("pivot"), F.col("pivot.n").alias("pivot_n")
         ),
         "buckets",
@@ -222,7 +295,7 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_col: str = "do
     groups = connected_components(links)
 
     rest = _pairs_between_groups(met, groups, how).join(pairs, ["a", "b"], "left_anti")
-    more = _links(rest, chosen, texts, how)
+    more = _links(rest, chosen, texts, how, in_blocks=True)
     groups = materialised(connected_components(links.union(more)), "groups")
 
     label = classes.join(groups, classes["first"] == groups["id"], "left").select(
