@@ -133,12 +133,30 @@ def _full_sets(docs: DataFrame, ids: DataFrame, how: MinHash) -> DataFrame:
     return docs.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "id bigint, shingles binary")
 
 
-def _shared_keys(signed: DataFrame, pivots: DataFrame) -> DataFrame:
-    """``(id, n, key)`` for the band keys that ``pivots`` names, and perhaps for some more.
+def _with_pivots(buckets: DataFrame) -> DataFrame:
+    """Every ``(key, id, n)`` of the buckets with the pivot of its bucket.
+
+    The pivot is the document that meets the most others over all its buckets.
+    In a group of edited copies that is the one closest to their original, to
+    which most of them are similar.
+    """
+    scored = buckets.join(buckets.groupBy("id").agg(F.sum("size").alias("score")), "id")
+    # The complement reverses the order of ids: among equals the smallest wins.
+    pivots = scored.groupBy("key").agg(F.max(F.struct("score", F.bitwise_not("id").alias("not_id"), "n")).alias("top"))
+    return materialised(
+        scored.join(pivots, "key").select(
+            "key", "id", "n", F.bitwise_not("top.not_id").alias("pivot"), F.col("top.n").alias("pivot_n")
+        ),
+        "pivots",
+    )
+
+
+def _shared_keys(signed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(id, n, key)`` for the band keys that ``sizes`` names, and perhaps for some more.
 
     Most keys occur in one document only.  Left out here, they are not shuffled.
     """
-    wanted = IdFilter(pivots.select(F.col("key").alias("id")))
+    wanted = IdFilter(sizes.select(F.col("key").alias("id")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,18 +289,12 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_col: str = "do
     firsts = classes.select(F.col("first").alias("id")).hint("merge")
     chosen = usable.join(firsts, "id", "left_semi")
 
-    pivots = materialised(
-        chosen.select("id", "n", F.explode("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.min(F.struct("id", "n")).alias("pivot"), F.count("*").alias("size"))
-        .where("size > 1"),
-        "pivots",
+    sizes = materialised(
+        chosen.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("size")).where("size > 1"),
+        "bucket-sizes",
     )
-    met = materialised(
-        _shared_keys(usable, pivots).join(firsts, "id", "left_semi").join(pivots, "key").select(
-            "key", "id", "n", F.col("pivot.id").alias("pivot"), F.col("pivot.n").alias("pivot_n")
-        ),
-        "buckets",
+    met = _with_pivots(
+        materialised(_shared_keys(usable, sizes).join(firsts, "id", "left_semi").join(sizes, "key"), "buckets")
     )
     texts = docs.where("id IS NOT NULL")
     pairs = (
