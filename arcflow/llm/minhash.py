@@ -23,7 +23,8 @@ from arcflow.llm.scratch import materialised
 from arcflow.llm.words import mixed, word_hashes
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_SHINGLES = 1 << 14
+# Sets are compared in blocks of about so many shingles, half a megabyte.
+BLOCK_SHINGLES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -191,53 +192,8 @@ def _keep_pairs(pairs: DataFrame, name: str, test) -> DataFrame:
     return pairs.select("a", "b", f"{name}_a", f"{name}_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _keep_pairs_in_blocks(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
-    """Pairs whose shingle sets pass ``test``, for ids that have many partners each.
-
-    Ids with a common partner are gathered in blocks of about ``BLOCK_SHINGLES``
-    shingles, so a set travels once per block and not once per pair.
-    """
-    sizes = sets.select(F.col("id").alias("b"), F.octet_length("shingles").alias("bytes"))
-    home = pairs.groupBy("b").agg(F.min("a").alias("family")).join(sizes, "b")
-    parts = home.groupBy("family").agg(F.ceil(F.sum("bytes") / (8 * BLOCK_SHINGLES)).alias("parts"))
-    placed = materialised(
-        home.join(parts, "family").select("b", "family", F.pmod(F.xxhash64("b"), F.greatest("parts", F.lit(1))).alias("part")),
-        "blocks",
-    )
-    blocks = (
-        placed.join(sets.withColumnRenamed("id", "b"), "b")
-        .groupBy("family", "part")
-        .agg(F.collect_list(F.struct("b", "shingles")).alias("block"))
-    )
-    asked = (
-        pairs.join(placed, "b")
-        .groupBy("a", "family", "part")
-        .agg(F.collect_list("b").alias("partners"))
-        .join(sets.withColumnRenamed("id", "a"), "a")
-        .join(blocks, ["family", "part"])
-        .select("a", "shingles", "partners", "block")
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = [], []
-            for a, x, partners, block in zip(*batch.columns, strict=True):
-                members = block.values
-                there = dict(zip(members.field("b").to_pylist(), members.field("shingles"), strict=True))
-                for b in partners.as_py():
-                    if test(x.as_buffer(), there[b].as_buffer()):
-                        left.append(a.as_py())
-                        right.append(b)
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
-
-    return asked.mapInArrow(run, "a bigint, b bigint")
-
-
-def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, how: MinHash, in_blocks: bool = False) -> DataFrame:
-    """The pairs that are truly similar: by signature first, then on full sets.
-
-    ``in_blocks`` suits pairs in which most ids have many partners.
-    """
+def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, how: MinHash) -> DataFrame:
+    """The pairs that are truly similar: by signature first, then on full sets."""
     least, percent = how.least_agreement(), how.percent
 
     def agree(p, q) -> bool:
@@ -252,8 +208,6 @@ def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, how: MinHash, i
     close = materialised(_keep_pairs(_both_sides(pairs, signed, "sig"), "sig", agree), "close-pairs")
     ends = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
     sets = materialised(_full_sets(docs, ends, how), "full-sets")
-    if in_blocks:
-        return materialised(_keep_pairs_in_blocks(close, sets, similar), "links")
     return materialised(_keep_pairs(_both_sides(close, sets, "shingles"), "shingles", similar), "links")
 
 
@@ -272,9 +226,9 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_col: str = "do
     * Texts with equal sets form one class and only its smallest id is compared.
     * Inside a bucket every document is first compared with one pivot, the same
       one in all buckets of a group, so a group of any size gives about one pair
-      per document.  Documents that stay outside the bucket's largest group are
-      then compared with all others of the bucket, so no link between groups is
-      lost and no pair inside a group is listed.
+      per document.  Documents that stay outside the largest group around
+      a pivot are then compared with all others there, block by block, so no link
+      between groups is lost and no pair inside a group is listed.
 
     A text that is null, empty or white space has no shingles, is linked with
     nothing and is kept.  A null id stays null and takes no part; rows that
@@ -306,8 +260,7 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_col: str = "do
     links = _links(pairs, chosen, texts, how)
     groups = connected_components(links)
 
-    rest = _pairs_between_groups(met, groups, how).join(pairs, ["a", "b"], "left_anti")
-    more = _links(rest, chosen, texts, how, in_blocks=True)
+    more = _links_between_groups(met, groups, texts, how)
     groups = materialised(connected_components(links.union(more)), "groups")
 
     label = classes.join(groups, classes["first"] == groups["id"], "left").select(
@@ -325,32 +278,95 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_col: str = "do
     )
 
 
-def _pairs_between_groups(met: DataFrame, groups: DataFrame, how: MinHash) -> DataFrame:
-    """Pairs that share a bucket but not yet a group, each once.
+def _links_between_groups(met: DataFrame, groups: DataFrame, docs: DataFrame, how: MinHash) -> DataFrame:
+    """Links ``(a, b)`` between groups whose documents share a bucket.
 
-    In every bucket the documents outside its largest group look for partners
-    in other groups; members of the largest group are never paired with each
-    other.
+    Documents that share a bucket share its pivot.  Around every pivot the
+    documents outside the largest group are compared with all others, as blocks
+    of whole sets of like size, so no pair is ever a row.  ``a`` and ``b`` name
+    the groups.
     """
     placed = materialised(
-        met.join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component")),
+        met.select("pivot", "id", "n")
+        .distinct()
+        .join(groups, "id", "left")
+        .select("pivot", "id", "n", F.coalesce("component", "id").alias("component")),
         "placed",
     )
-    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
     mixed = (
-        sizes.groupBy("key")
+        placed.groupBy("pivot", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("pivot")
         .agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .select("key", F.col("top.component").alias("largest"))
+        .select("pivot", F.col("top.component").alias("largest"))
     )
-    here = placed.join(mixed, "key")
-    outside = here.where(F.col("component") != F.col("largest")).select(
-        "key", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2")
+    # Linked sets differ in size by less than the base, so by one class at most.
+    base = F.lit(max(2.0, 101 / how.percent))
+    here = placed.join(mixed, "pivot").withColumn("class", F.floor(F.log("n") / F.log(base)).cast("int"))
+    parts = here.groupBy("pivot", "class").agg(F.ceil(F.sum(F.col("n") + 64) / BLOCK_SHINGLES).alias("parts"))
+    here = materialised(
+        here.join(parts, ["pivot", "class"]).select(
+            "pivot", "class", "parts", F.pmod(F.xxhash64("id"), "parts").alias("part"),
+            "id", "component", (F.col("component") != F.col("largest")).alias("outside"),
+        ),
+        "blocks",
     )
-    return (
-        here.join(outside, "key")
-        .where(F.col("component") != F.col("component2"))
-        .where(_sizes_fit("n", "n2", how))
-        .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
-        .distinct()
+    sets = materialised(_full_sets(docs, here.select("id").distinct(), how), "block-sets").dropDuplicates(["id"])
+    block = F.collect_list(F.struct("component", "shingles"))
+    members = here.join(sets, "id")
+    blocks = members.groupBy("pivot", "class", "part").agg(block.alias("others"))
+    asking = members.where("outside").groupBy("pivot", "class", "part").agg(block.alias("asking"))
+    near = F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1)).alias("class")
+    met_blocks = (
+        asking.select("pivot", near, "asking")
+        .join(here.select("pivot", "class", "parts").distinct(), ["pivot", "class"])
+        .select("pivot", "class", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "asking")
+        .join(blocks, ["pivot", "class", "part"])
+        .select("asking", "others")
     )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for asking, others in zip(*batch.columns, strict=True):
+                (u, x), (v, y) = _block(asking), _block(others)
+                common = _common_sizes(x, y)
+                union = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y]) - common
+                i, j = np.nonzero((100 * common >= how.percent * union) & (u[:, None] != v))
+                found = np.unique(np.stack((u[i], v[j])), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+
+    return materialised(met_blocks.mapInArrow(run, "a bigint, b bigint").distinct(), "links-between-groups")
+
+
+def _block(block: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The group ids and shingle sets of a block."""
+    rows = block.values
+    return rows.field("component").to_numpy(), [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.field("shingles")]
+
+
+def _common_sizes(x: list[np.ndarray], y: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many elements every set of ``x`` has in common with every set of ``y``."""
+    both = np.intersect1d(np.concatenate(x), np.concatenate(y))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Set number and position in ``both`` of all common elements, by position."""
+        values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(both, values)
+        hit = both[np.minimum(at, len(both) - 1)] == values
+        order = np.argsort(at[hit], kind="stable")
+        return row[hit][order], at[hit][order]
+
+    out = np.zeros((len(x), len(y)))
+    if not len(both):
+        return out
+    sides = [(len(s), *places(s)) for s in (x, y)]
+    for start in range(0, len(both), width):
+        tables = []
+        for n, row, at in sides:
+            lo, hi = np.searchsorted(at, (start, start + width))
+            table = np.zeros((n, width))
+            table[row[lo:hi], at[lo:hi] - start] = 1
+            tables.append(table)
+        out += tables[0] @ tables[1].T
+    return out
