@@ -190,6 +190,41 @@ def count_triangles(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     return units.agg(checked_sum(directed_count()).alias("triangles"))
 
 
+TRIAD_TYPES = ("030C", "030T", "120C", "120D", "120U", "210", "300")
+
+
+def triangle_census(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+    """How many sets of three mutually linked vertices have each direction pattern.
+
+    The names are those of the usual triad census; every type has a row.
+    """
+
+    def has(name: str) -> Column:
+        return (F.col(name) > 0).cast("int")
+
+    vu, vw, uw = (has(f"m_{p}{q}") * has(f"m_{q}{p}") for p, q in ("vu", "vw", "uw"))
+    # Edges that leave the vertex outside the only mutual pair.
+    leaving = (
+        F.when(vu == 1, has("m_wv") + has("m_wu"))
+        .when(vw == 1, has("m_uv") + has("m_uw"))
+        .otherwise(has("m_vu") + has("m_vw"))
+    )
+    mutual = vu + vw + uw
+    kind = (
+        F.when(mutual == 3, "300")
+        .when(mutual == 2, "210")
+        .when(mutual == 1, F.when(leaving == 2, "120D").when(leaving == 0, "120U").otherwise("120C"))
+        .when(_cycle_a() | _cycle_b(), "030C")
+        .otherwise("030T")
+    )
+    counts = triangle_units(edges, strategy).select(kind.alias("type")).agg(
+        *(F.count_if(F.col("type") == t).alias(t) for t in TRIAD_TYPES)
+    )
+    return counts.select(
+        F.inline(F.array(*(F.struct(F.lit(t).alias("type"), F.col(t).alias("triples")) for t in TRIAD_TYPES)))
+    )
+
+
 def _rotations(units: DataFrame) -> DataFrame:
     """Each directed triangle as (p, q, r), meaning p->q->r->p."""
     cyc = F.filter(

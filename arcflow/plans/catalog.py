@@ -395,6 +395,27 @@ def closed_fraction(spark, tables_dir):
     return T.closed_fraction(graph(spark, tables_dir))
 
 
+TRIANGLE_CENSUS_SQL = """
+WITH d AS (SELECT DISTINCT src, dst FROM follow_edges WHERE dst IS NOT NULL AND src <> dst),
+p AS (SELECT least(src, dst) AS lo, greatest(src, dst) AS hi, max(CAST(src < dst AS INT)) AS up,
+  max(CAST(src > dst AS INT)) AS down FROM d GROUP BY 1, 2),
+t AS (SELECT x.up AS ab, x.down AS ba, y.up AS bc, y.down AS cb, z.up AS ac, z.down AS ca
+  FROM p x JOIN p y ON x.hi = y.lo JOIN p z ON z.lo = x.lo AND z.hi = y.hi),
+k AS (SELECT CASE ab * ba + bc * cb + ac * ca
+  WHEN 3 THEN '300' WHEN 2 THEN '210'
+  WHEN 1 THEN CASE CASE WHEN ab * ba = 1 THEN ca + cb WHEN bc * cb = 1 THEN ab + ac ELSE ba + bc END
+    WHEN 2 THEN '120D' WHEN 0 THEN '120U' ELSE '120C' END
+  ELSE CASE WHEN ab = bc AND bc = ca THEN '030C' ELSE '030T' END END AS type FROM t)
+SELECT v.type, count(k.type) AS triples
+FROM (VALUES ('030C'), ('030T'), ('120C'), ('120D'), ('120U'), ('210'), ('300')) v(type)
+LEFT JOIN k ON k.type = v.type GROUP BY v.type"""
+
+
+def triangle_census(spark, tables_dir):
+    """Compare the directed triangle with every other pattern of three linked accounts."""
+    return T.triangle_census(graph(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Caps and sizing
 
