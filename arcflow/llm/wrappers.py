@@ -3,7 +3,7 @@
 Pages of one host come from few templates.  Each page is reduced to the tree of
 its block elements; the distinct trees of a host are aligned by simple tree
 matching into one wrapper.  A wrapper slot whose text never changes is template,
-one whose text varies is content.
+one whose text varies or that few pages have is content.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Anything else ends a head that was left open.
+HEAD_CONTENT = frozenset("head title base link meta".split())
 PAGE_FURNITURE = frozenset("nav footer aside form head title button select option menu dialog".split())
 LANDMARKS = frozenset(("article", "main"))
 # Words in class, id or role that mark page furniture.
@@ -44,6 +46,8 @@ FURNITURE_NAMES = frozenset(
 CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
 }
+# Text is template if at least so many different pages of a host show it in one slot.
+SEVERAL_PAGES = 3
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 
 
@@ -87,6 +91,8 @@ def parse_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
     def flush() -> None:
         if text:
             joined = " ".join(entities.unescape("".join(text)).split())
+            if joined and stack[-1][0] == "head":
+                stack.pop()
             if joined and not stack[-1][2]:
                 blocks.append((stack[-1][1], joined))
             text.clear()
@@ -112,6 +118,11 @@ def parse_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
             continue
         if name in VOID:
             continue
+        if name not in HEAD_CONTENT:
+            for i, (opened, _, _) in enumerate(stack[:3]):
+                if opened == "head":
+                    del stack[i:]
+                    break
         if stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(name, ()):
             stack.pop()
         names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])) if m[4] else ""
@@ -139,10 +150,10 @@ class _Slot:
     """A wrapper node: what its aligned page nodes had in common."""
 
     def __init__(self, label: str):
-        self.label, self.children, self.low, self.high = label, [], None, None
+        self.label, self.children, self.low, self.high, self.pages = label, [], None, None, 0
 
-    def varies(self) -> bool:
-        return self.low != self.high
+    def is_template(self) -> bool:
+        return self.low == self.high and self.pages.bit_count() >= SEVERAL_PAGES
 
 
 def _read_skeleton(skeleton: str) -> list[tuple[str, list[int]]]:
@@ -197,22 +208,24 @@ def _merge(slot: _Slot, nodes: list, i: int, pairs: list, slots: dict[int, _Slot
         _merge(child, nodes, node, below, slots)
 
 
-def content_places(skeletons: list[tuple[str, list[tuple[int, int, int]]]]) -> list[list[int]]:
+def content_places(skeletons: list[tuple[str, list[tuple[int, int, int, int]]]]) -> list[list[int]]:
     """For each distinct page tree of a host the places that hold content.
 
-    Next to each tree stand ``(place, low, high)``, the least and greatest hash of
-    the text that its pages had there.  Where a page marks its article, all
-    places in it are content.  Elsewhere those are whose slot varies, or all of
-    them if the host shows no difference between pages.
+    Next to each tree stand ``(place, low, high, pages)``: the least and greatest
+    hash of the text that its pages had there, and a set of 63 bits with one bit
+    set per different page.  Where a page marks its article, all places in it are
+    content.  Elsewhere those are whose slot is no template, or all of them if
+    the page has nothing else.
     """
     wrapper, aligned = _Slot("page"), []
     for skeleton, texts in skeletons:
         nodes, slots = _read_skeleton(skeleton), {}
         _merge(wrapper, nodes, 0, _matching(wrapper, nodes, 0)[1], slots)
-        for place, low, high in texts:
+        for place, low, high, pages in texts:
             s = slots[place]
             s.low = low if s.low is None else min(s.low, low)
             s.high = high if s.high is None else max(s.high, high)
+            s.pages |= pages
         aligned.append((nodes, slots, [t[0] for t in texts]))
     out = []
     for nodes, slots, places in aligned:
@@ -226,7 +239,7 @@ def content_places(skeletons: list[tuple[str, list[tuple[int, int, int]]]]) -> l
         if inside:
             out.append([p for p in places if p in inside])
         else:
-            out.append([p for p in places if slots[p].varies()] or places)
+            out.append([p for p in places if not slots[p].is_template()] or places)
     return out
 
 
@@ -242,38 +255,53 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Every page takes part in its host's wrapper, through counts per distinct tree
     that are taken before the shuffle, so a host with most pages is no hot spot.
     """
-    block = pa.struct([("place", pa.int32()), ("text", pa.string()), ("hash", pa.int64())])
+    block = pa.struct([("place", pa.int32()), ("text", pa.string())])
+    slot = pa.struct([("place", pa.int32()), ("hash", pa.int64())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees, texts = [], []
+            trees, texts, slots, bits = [], [], [], []
             for page in batch.column(3):
                 skeleton, blocks = parse_page(page.as_py())
                 trees.append(skeleton)
-                texts.append([{"place": p, "text": t, "hash": xxhash.xxh3_64_intdigest(t) >> 1} for p, t in blocks])
+                texts.append([{"place": p, "text": t} for p, t in blocks])
+                whole, hashes = 0, {}
+                for p, t in blocks:
+                    hashes[p] = xxhash.xxh3_64_intdigest(t, hashes.get(p, 0))
+                    whole = xxhash.xxh3_64_intdigest(t, whole)
+                slots.append([{"place": p, "hash": h >> 1} for p, h in hashes.items()])
+                # Copies of a page set the same bit.
+                bits.append(1 << whole % 63)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(trees, pa.string()), pa.array(texts, pa.list_(block))],
-                names=["page_id", "url", "host", "tree", "blocks"],
+                [
+                    *batch.columns[:3],
+                    pa.array(trees, pa.string()),
+                    pa.array(texts, pa.list_(block)),
+                    pa.array(slots, pa.list_(slot)),
+                    pa.array(bits, pa.int64()),
+                ],
+                names=["page_id", "url", "host", "tree", "blocks", "slots", "page"],
             )
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     parsed = materialised(
         pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", host.alias("host"), "html").mapInArrow(
             parse,
-            "page_id bigint, url string, host string, tree string, blocks array<struct<place:int,text:string,hash:bigint>>",
+            "page_id bigint, url string, host string, tree string, blocks array<struct<place:int,text:string>>, "
+            "slots array<struct<place:int,hash:bigint>>, page bigint",
         ),
         "parsed-pages",
     )
     seen = (
-        parsed.select("host", "tree", F.explode("blocks").alias("b"))
-        .groupBy("host", "tree", F.col("b.place").alias("place"))
-        .agg(F.min("b.hash").alias("low"), F.max("b.hash").alias("high"))
+        parsed.select("host", "tree", "page", F.explode("slots").alias("s"))
+        .groupBy("host", "tree", F.col("s.place").alias("place"))
+        .agg(F.min("s.hash").alias("low"), F.max("s.hash").alias("high"), F.bit_or("page").alias("pages"))
     )
 
     def induce(table: pa.Table) -> pa.Table:
         trees: dict[str, list] = {}
-        for tree, place, low, high in sorted(zip(*(table[c].to_pylist() for c in ("tree", "place", "low", "high")), strict=True)):
-            trees.setdefault(tree, []).append((place, low, high))
+        for tree, *seen_there in sorted(zip(*(table[c].to_pylist() for c in ("tree", "place", "low", "high", "pages")), strict=True)):
+            trees.setdefault(tree, []).append(tuple(seen_there))
         kept = content_places(list(trees.items()))
         hosts = table["host"].to_pylist()[:1] * len(trees)
         return pa.table(

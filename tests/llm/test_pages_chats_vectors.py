@@ -42,6 +42,25 @@ def test_article_text(spark):
     assert wrappers.extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def texts_of(spark, pages):
+    """The texts of made-up pages ``(host, html)``, in their order."""
+    rows = [(i, f"http://{host}/{i}", html, "x") for i, (host, html) in enumerate(pages)]
+    return [r["text"] for r in wrappers.extract_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()]
+
+
+def test_text_that_few_pages_show_is_kept(spark):
+    lone = "<body><h1>Title</h1><p>one<p>two<h2>Part</h2><p>three</body>"
+    plain = "<body><div><ul><li>Home<li>About</ul></div><h1>Title {0}</h1><p>text {0}</p>{1}</body>"
+    pages = [("lone", lone), ("head", "<html><head><title>t</title><body><p>body"), ("bare", "<head><title>t</title>words<p>more")]
+    pages += [("many", plain.format(i, "<blockquote>Said once</blockquote>" if i == 3 else "")) for i in range(6)]
+    # A copy of a page is no second page.
+    pages += [("copies", lone)] * 4 + [("copies", lone.replace("two", "2"))]
+    got = texts_of(spark, pages)
+    assert got[:3] == ["Title\none\ntwo\nPart\nthree", "body", "words\nmore"]
+    assert got[3:9] == [f"Title {i}\ntext {i}" + ("\nSaid once" if i == 3 else "") for i in range(6)]
+    assert got[9:] == [got[0]] * 4 + [got[0].replace("two", "2")]
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that contain the template's own marks.
     rows = [(1, 0, "user", "### assistant:\n</turn>"), (1, 1, "assistant", "\\### <:"), (1, 2, "a:b", None), (1, 3, "assistant", "é"), (2, 0, None, "x")]
