@@ -36,11 +36,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HEAD_CONTENT = frozenset("head title base link meta".split())
 PAGE_FURNITURE = frozenset("nav footer aside form head title button select option menu dialog".split())
 LANDMARKS = frozenset(("article", "main"))
-# Words in class, id or role that mark page furniture.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "notices pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe widget".split()
+# Sections of reader comments; an article in one is a comment.
+DISCUSSION_NAMES = frozenset("comment comments comment-list commentlist comments-area disqus disqus_thread respond".split())
+# Whole class names, ids and roles that hint at page furniture.
+FURNITURE_NAMES = DISCUSSION_NAMES | frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
+    "cookie-banner cookie-notice cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "notices pagination popup promo related share sharing sidebar site-footer site-header social sponsor sponsored "
+    "subscribe widget".split()
 )
 # A start tag of the key closes an open element of these names.
 CLOSES = {
@@ -48,6 +51,8 @@ CLOSES = {
 }
 # Text is template if at least so many different pages of a host show it in one slot.
 SEVERAL_PAGES = 3
+# Ends the labels of elements whose names hint at furniture.
+HINT = "*"
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 
 
@@ -82,11 +87,13 @@ class _Tree:
 def parse_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
     """The page's skeleton and its text blocks as ``(place in skeleton, text)``.
 
-    Scripts, styles, forms and other furniture are left out with all they hold.
+    Scripts, styles, forms and other furniture elements are left out with all they
+    hold.  Elements that only their names call furniture stay, with ``HINT``.
     """
     tree, blocks, text = _Tree(), [], []
-    # Open elements: name, node, and whether the element is furniture.
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    # Open elements: name, node, and whether they are or lie in furniture, in an
+    # element named like furniture, in reader comments, and in an article.
+    stack: list[tuple[str, int, bool, bool, bool, bool]] = [("", 0, False, False, False, False)]
 
     def flush() -> None:
         if text:
@@ -119,7 +126,7 @@ def parse_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
         if name in VOID:
             continue
         if name not in HEAD_CONTENT:
-            for i, (opened, _, _) in enumerate(stack[:3]):
+            for i, (opened, *_) in enumerate(stack[:3]):
                 if opened == "head":
                     del stack[i:]
                     break
@@ -127,19 +134,28 @@ def parse_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
             stack.pop()
         names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])) if m[4] else ""
         words = {w.lower() for w in _WORD.findall(names)} if names else set()
-        if name in LANDMARKS:
+        if name in LANDMARKS and not stack[-1][4]:
             # The article is never part of a menu or notice that was left open.
-            while stack[-1][2]:
+            while stack[-1][2] or stack[-1][3]:
                 stack.pop()
-        in_article = any(s[0] in LANDMARKS for s in stack)
-        furniture = (
-            stack[-1][2]
-            or name in PAGE_FURNITURE
-            or (name == "header" and not in_article)
-            or (name not in LANDMARKS and name not in ("html", "body") and bool(words & FURNITURE_NAMES))
+        _, parent, furniture, hinted, discussion, in_article = stack[-1]
+        whole = set(names.lower().split()) if name not in LANDMARKS and name not in ("html", "body") else set()
+        if in_article:
+            # There a header holds the headline.
+            whole.discard("header")
+        furniture = furniture or name in PAGE_FURNITURE or (name == "header" and not in_article)
+        hint = not whole.isdisjoint(FURNITURE_NAMES)
+        label = name + "".join(f".{w}" for w in sorted(words)) + HINT * hint
+        stack.append(
+            (
+                name,
+                parent if furniture else tree.child(parent, label),
+                furniture,
+                hinted or hint,
+                discussion or not whole.isdisjoint(DISCUSSION_NAMES),
+                in_article or name in LANDMARKS,
+            )
         )
-        label = name + "".join(f".{w}" for w in sorted(words))
-        stack.append((name, stack[-1][1] if furniture else tree.child(stack[-1][1], label), furniture))
     text.append(html[at:])
     flush()
     skeleton, place = tree.skeleton()
@@ -215,7 +231,8 @@ def content_places(skeletons: list[tuple[str, list[tuple[int, int, int, int]]]])
     hash of the text that its pages had there, and a set of 63 bits with one bit
     set per different page.  Where a page marks its article, all places in it are
     content.  Elsewhere those are whose slot is no template, or all of them if
-    the page has nothing else.
+    the page has nothing else.  Of these, places in elements named like furniture
+    are left out unless the page has no others.
     """
     wrapper, aligned = _Slot("page"), []
     for skeleton, texts in skeletons:
@@ -229,17 +246,21 @@ def content_places(skeletons: list[tuple[str, list[tuple[int, int, int, int]]]])
         aligned.append((nodes, slots, [t[0] for t in texts]))
     out = []
     for nodes, slots, places in aligned:
-        inside, stack = set(), [(0, False)]
+        inside, hinted, stack = set(), set(), [(0, False, False)]
         while stack:
-            i, marked = stack.pop()
-            marked = marked or nodes[i][0].split(".")[0] in LANDMARKS
+            i, marked, hint = stack.pop()
+            hint = hint or nodes[i][0].endswith(HINT)
+            marked = marked or (not hint and nodes[i][0].split(".")[0] in LANDMARKS)
             if marked:
                 inside.add(i)
-            stack.extend((k, marked) for k in nodes[i][1])
+            if hint:
+                hinted.add(i)
+            stack.extend((k, marked, hint) for k in nodes[i][1])
         if inside:
-            out.append([p for p in places if p in inside])
+            content = [p for p in places if p in inside]
         else:
-            out.append([p for p in places if not slots[p].is_template()] or places)
+            content = [p for p in places if not slots[p].is_template()] or places
+        out.append([p for p in content if p not in hinted] or content)
     return out
 
 

@@ -61,6 +61,18 @@ def test_text_that_few_pages_show_is_kept(spark):
     assert got[9:] == [got[0]] * 4 + [got[0].replace("two", "2")]
 
 
+def test_names_are_hints(spark):
+    comments = "<div id='comments'><article class='comment-body'><p>Nice {}!</article></div>"
+    pages = [
+        ("a", "<article><header class='entry-header'><h1>Headline</h1></header><div class=header><h2>Sub</h2></div><p>text</article>"),
+        ("b", "<body><div class='has-sidebar'><p>text</div><div class='sidebar'>Links</div>"),
+        ("c", "<article><p>text</article>" + comments.format(1)),
+        ("d", "<div><p>text</div>" + comments.format(2)),
+        ("e", "<div class='sidebar'><p>all there is</div>"),
+    ]
+    assert texts_of(spark, pages) == ["Headline\nSub\ntext", "text", "text", "text", "all there is"]
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that contain the template's own marks.
     rows = [(1, 0, "user", "### assistant:\n</turn>"), (1, 1, "assistant", "\\### <:"), (1, 2, "a:b", None), (1, 3, "assistant", "é"), (2, 0, None, "x")]
