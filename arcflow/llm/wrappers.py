@@ -2,7 +2,7 @@
 
 Pages of one host come from few templates.  Each page is reduced to the tree of
 its block elements; the distinct trees of a host are aligned by simple tree
-matching into one wrapper.  A wrapper slot whose text never changes is template,
+matching into one wrapper, group by group and then the groups' wrappers.  A wrapper slot whose text never changes is template,
 one whose text varies or that few pages have is content.
 """
 
@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.llm.scratch import materialised
@@ -53,6 +54,9 @@ CLOSES = {
 SEVERAL_PAGES = 3
 # Ends the labels of elements whose names hint at furniture.
 HINT = "*"
+# So many trees are aligned in one go, and a wrapper grows no larger than so many nodes.
+GROUP_TREES = 256
+WRAPPER_NODES = 512
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 
 
@@ -162,108 +166,218 @@ def parse_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
     return skeleton, [(place[node], t) for node, t in blocks]
 
 
-class _Slot:
-    """A wrapper node: what its aligned page nodes had in common."""
-
-    def __init__(self, label: str):
-        self.label, self.children, self.low, self.high, self.pages = label, [], None, None, 0
-
-    def is_template(self) -> bool:
-        return self.low == self.high and self.pages.bit_count() >= SEVERAL_PAGES
-
-
-def _read_skeleton(skeleton: str) -> list[tuple[str, list[int]]]:
-    nodes, path = [], []
-    for i, line in enumerate(skeleton.split("\n")):
-        depth, label = line.split(" ", 1)
-        del path[int(depth) :]
-        if path:
-            nodes[path[-1]][1].append(i)
-        nodes.append((label, []))
-        path.append(i)
-    return nodes
-
-
-def _matching(slot: _Slot, nodes: list, i: int) -> tuple[int, list]:
-    """Simple tree matching: the size of the best alignment, and its child pairs."""
-    label, kids = nodes[i]
-    if slot.label != label:
-        return 0, []
-    own = slot.children
-    best = np.zeros((len(own) + 1, len(kids) + 1), np.int64)
-    found = {}
-    for a in range(len(own)):
-        for b in range(len(kids)):
-            size, pairs = _matching(own[a], nodes, kids[b])
-            found[a, b] = size, pairs
-            best[a + 1, b + 1] = max(best[a, b + 1], best[a + 1, b], best[a, b] + size)
-    a, b, pairs = len(own), len(kids), []
-    while a and b:
-        size, below = found[a - 1, b - 1]
-        if size and best[a, b] == best[a - 1, b - 1] + size:
-            pairs.append((a - 1, kids[b - 1], below))
-            a, b = a - 1, b - 1
-        elif best[a, b] == best[a - 1, b]:
-            a -= 1
-        else:
-            b -= 1
-    return int(best[-1, -1]) + 1, pairs[::-1]
-
-
-def _merge(slot: _Slot, nodes: list, i: int, pairs: list, slots: dict[int, _Slot]) -> None:
-    """Fold an aligned tree into the wrapper; nodes without a partner become new slots."""
-    slots[i] = slot
-    partner = {node: (slot.children[a], below) for a, node, below in pairs}
-    at = 0
-    for node in nodes[i][1]:
-        child, below = partner.get(node, (None, []))
-        if child is None:
-            child = _Slot(nodes[node][0])
-            slot.children.insert(at, child)
-        at = slot.children.index(child) + 1
-        _merge(child, nodes, node, below, slots)
-
-
-def content_places(skeletons: list[tuple[str, list[tuple[int, int, int, int]]]]) -> list[list[int]]:
-    """For each distinct page tree of a host the places that hold content.
-
-    Next to each tree stand ``(place, low, high, pages)``: the least and greatest
-    hash of the text that its pages had there, and a set of 63 bits with one bit
-    set per different page.  Where a page marks its article, all places in it are
-    content.  Elsewhere those are whose slot is no template, or all of them if
-    the page has nothing else.  Of these, places in elements named like furniture
-    are left out unless the page has no others.
+@dataclass
+class _Nodes:
+    """Labels of a tree's nodes, the root first, and the children of each in page order."""
+
+    labels: list[str]
+    children: list[list[int]]
+
+    @classmethod
+    def read(cls, skeleton: str) -> _Nodes:
+        out, path = cls([], []), []
+        for i, line in enumerate(skeleton.split("\n")):
+            depth, label = line.split(" ", 1)
+            del path[int(depth) :]
+            if path:
+                out.children[path[-1]].append(i)
+            out.labels.append(label)
+            out.children.append([])
+            path.append(i)
+        return out
+
+    def skeleton(self) -> str:
+        out, stack = [], [(0, 0)]
+        while stack:
+            node, depth = stack.pop()
+            out.append(f"{depth} {self.labels[node]}")
+            stack.extend((k, depth + 1) for k in reversed(self.children[node]))
+        return "\n".join(out)
+
+
+def align(wrapper: _Nodes, tree: _Nodes) -> list[int]:
+    """Simple tree matching: each tree node's partner in the wrapper, or -1."""
+
+    def table(a: int, b: int) -> np.ndarray:
+        """Sizes of the best alignments of the first children of either node."""
+        own, kids = wrapper.children[a], tree.children[b]
+        best = np.zeros((len(own) + 1, len(kids) + 1), np.int64)
+        for row, x in enumerate(own):
+            gain = [size.get((x, y), 1) if wrapper.labels[x] == tree.labels[y] else 0 for y in kids]
+            best[row + 1, 1:] = np.maximum.accumulate(np.maximum(best[row, 1:], best[row, :-1] + gain))
+        return best
+
+    # Pairs that may meet and have children on both sides, parents first.
+    pairs, size = [(0, 0)], {}
+    for a, b in pairs:
+        kids = [y for y in tree.children[b] if tree.children[y]]
+        for x in wrapper.children[a] if kids else ():
+            if wrapper.children[x]:
+                pairs.extend((x, y) for y in kids if wrapper.labels[x] == tree.labels[y])
+    for a, b in reversed(pairs):
+        size[a, b] = int(table(a, b)[-1, -1]) + 1
+    partner, open_pairs = [-1] * len(tree.labels), [(0, 0)]
+    while open_pairs:
+        a, b = open_pairs.pop()
+        partner[b] = a
+        own, kids = wrapper.children[a], tree.children[b]
+        if not own or not kids:
+            continue
+        best, i, j = table(a, b), len(own), len(kids)
+        while i and j:
+            x, y = own[i - 1], kids[j - 1]
+            if wrapper.labels[x] == tree.labels[y] and best[i, j] == best[i - 1, j - 1] + size.get((x, y), 1):
+                open_pairs.append((x, y))
+                i, j = i - 1, j - 1
+            elif best[i, j] == best[i - 1, j]:
+                i -= 1
+            else:
+                j -= 1
+    return partner
+
+
+def merge_trees(skeletons: list[str]) -> str:
+    """One wrapper for several trees or wrappers, small ones first.
+
+    Nodes without a partner become new slots while there is room.
     """
-    wrapper, aligned = _Slot("page"), []
-    for skeleton, texts in skeletons:
-        nodes, slots = _read_skeleton(skeleton), {}
-        _merge(wrapper, nodes, 0, _matching(wrapper, nodes, 0)[1], slots)
-        for place, low, high, pages in texts:
-            s = slots[place]
-            s.low = low if s.low is None else min(s.low, low)
-            s.high = high if s.high is None else max(s.high, high)
-            s.pages |= pages
-        aligned.append((nodes, slots, [t[0] for t in texts]))
-    out = []
-    for nodes, slots, places in aligned:
-        inside, hinted, stack = set(), set(), [(0, False, False)]
+    wrapper = _Nodes(["page"], [[]])
+    for skeleton in sorted(skeletons, key=lambda s: (len(s), s)):
+        tree = _Nodes.read(skeleton)
+        partner = align(wrapper, tree)
+        stack = [0]
         while stack:
-            i, marked, hint = stack.pop()
-            hint = hint or nodes[i][0].endswith(HINT)
-            marked = marked or (not hint and nodes[i][0].split(".")[0] in LANDMARKS)
-            if marked:
-                inside.add(i)
-            if hint:
-                hinted.add(i)
-            stack.extend((k, marked, hint) for k in nodes[i][1])
-        if inside:
-            content = [p for p in places if p in inside]
-        else:
-            content = [p for p in places if not slots[p].is_template()] or places
-        out.append([p for p in content if p not in hinted] or content)
+            node = stack.pop()
+            slots, at = wrapper.children[partner[node]], 0
+            for kid in tree.children[node]:
+                if partner[kid] < 0:
+                    if len(wrapper.labels) >= WRAPPER_NODES:
+                        continue
+                    partner[kid] = len(wrapper.labels)
+                    wrapper.labels.append(tree.labels[kid])
+                    wrapper.children.append([])
+                    slots.insert(at, partner[kid])
+                at = slots.index(partner[kid]) + 1
+                stack.append(kid)
+    return wrapper.skeleton()
+
+
+def slots_of(wrapper: _Nodes, tree: _Nodes) -> list[tuple[int, bool, bool]]:
+    """Each tree node's slot, whether it lies in the article, and in an element named like furniture.
+
+    A node that the wrapper has no room for shares its slot with those of the same
+    label below the same slot.
+    """
+    out = [(0, False, False)] * len(tree.labels)
+    partner = align(wrapper, tree)
+    # Nodes stand in preorder, so parents come first.
+    for i, kids in enumerate(tree.children):
+        slot, marked, hinted = out[i]
+        for k in kids:
+            label = tree.labels[k]
+            hint = hinted or label.endswith(HINT)
+            place = partner[k] if partner[k] >= 0 else xxhash.xxh3_64_intdigest(f"{slot} {label}") >> 1
+            out[k] = place, marked or (not hint and label.split(".")[0] in LANDMARKS), hint
     return out
 
 
+def _host_wrappers(trees: DataFrame) -> DataFrame:
+    """``(host, wrapper)`` from the distinct ``trees (host, tree_id, tree)``.
+
+    Each round merges groups of about ``GROUP_TREES`` trees of a host, so no task
+    ever holds all trees of a large one.
+    """
+
+    def merge(table: pa.Table) -> pa.Table:
+        merged = merge_trees(table["tree"].to_pylist())
+        return pa.table({"host": table["host"][:1], "part": table["part"][:1], "tree": pa.array([merged], pa.string())})
+
+    parts = trees.count() // GROUP_TREES + 1
+    level = trees.select("host", F.pmod(F.xxhash64("tree_id"), F.lit(parts)).alias("part"), "tree")
+    while True:
+        level = level.groupBy("host", "part").applyInArrow(merge, "host string, part bigint, tree string")
+        if parts == 1:
+            return level.select("host", F.col("tree").alias("wrapper"))
+        parts = parts // GROUP_TREES + 1
+        level = level.withColumn("part", F.pmod("part", F.lit(parts)))
+
+
+def _placed(trees: DataFrame) -> DataFrame:
+    """The nodes of the distinct trees as ``host, tree_id, place`` with what ``slots_of`` tells."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, wrapper = None, None
+        for batch in batches:
+            for start in range(0, len(batch), 64):
+                some = batch.slice(start, 64)
+                row, places, found = [], [], []
+                for i, (tree, text) in enumerate(zip(some.column(2).to_pylist(), some.column(3).to_pylist(), strict=True)):
+                    if text != last:
+                        last, wrapper = text, _Nodes.read(text)
+                    slots = slots_of(wrapper, _Nodes.read(tree))
+                    row += [i] * len(slots)
+                    places += range(len(slots))
+                    found += slots
+                slot, marked, hinted = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(some.column(c).take(pa.array(row)) for c in (0, 1)),
+                        pa.array(places, pa.int32()),
+                        pa.array(slot, pa.int64()),
+                        pa.array(marked, pa.bool_()),
+                        pa.array(hinted, pa.bool_()),
+                    ],
+                    names=["host", "tree_id", "place", "slot", "marked", "hinted"],
+                )
+
+    return (
+        trees.join(_host_wrappers(trees), "host")
+        .select("host", "tree_id", "tree", "wrapper")
+        .mapInArrow(run, "host string, tree_id binary, place int, slot bigint, marked boolean, hinted boolean")
+    )
+
+
+def _content_places(parsed: DataFrame) -> DataFrame:
+    """``(host, tree_id, kept)``: for each distinct tree of a host the places that hold content.
+
+    Where a page marks its article, all places in it are content.  Elsewhere
+    those are whose slot is no template, or all of them if the page has nothing
+    else.  Of these, places in elements named like furniture are left out unless
+    the page has no others.
+    """
+    trees = materialised(parsed.select("host", "tree_id", "tree").distinct(), "page-trees")
+    seen = (
+        parsed.select("host", "tree_id", "page", F.explode("slots").alias("s"))
+        .groupBy("host", "tree_id", F.col("s.place").alias("place"))
+        .agg(F.min("s.hash").alias("low"), F.max("s.hash").alias("high"), F.bit_or("page").alias("pages"))
+    )
+    located = materialised(seen.join(_placed(trees), ["host", "tree_id", "place"]), "page-slots")
+    # Written out, so that the join with it can split a host with most pages.
+    template = materialised(
+        located.groupBy("host", "slot")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.bit_or("pages").alias("pages"))
+        .where((F.col("low") == F.col("high")) & (F.bit_count("pages") >= SEVERAL_PAGES))
+        .select("host", "slot", F.lit(True).alias("template")),
+        "template-slots",
+    )
+    judged = F.struct("place", "marked", "hinted", F.coalesce("template", F.lit(False)).alias("template"))
+
+    def unless_empty(places: Column, test: Callable[[Column], Column], otherwise: Column) -> Column:
+        some = F.filter(places, test)
+        return F.when(F.size(some) > 0, some).otherwise(otherwise)
+
+    every = F.col("every")
+    content = unless_empty(every, lambda p: p["marked"], unless_empty(every, lambda p: ~p["template"], every))
+    return materialised(
+        located.join(template, ["host", "slot"], "left")
+        .groupBy("host", "tree_id")
+        .agg(F.collect_list(judged).alias("every"))
+        .select("host", "tree_id", content.alias("content"))
+        .select("host", "tree_id", unless_empty(F.col("content"), lambda p: ~p["hinted"], F.col("content"))["place"].alias("kept")),
+        "content-places",
+    )
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of ``pages (page_id, url, html)``: ``page_id, url, text, n_chars``.
 
@@ -273,18 +387,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
     page order.  Null and empty pages give an empty text; a null or odd url counts
     as a host of its own; repeated rows stay; further columns are not read.
 
-    Every page takes part in its host's wrapper, through counts per distinct tree
-    that are taken before the shuffle, so a host with most pages is no hot spot.
+    Every page takes part in its host's wrapper.  Trees are aligned in groups of
+    bounded size and texts compared by slot, so a host with most pages is no hot
+    spot, whether its pages share trees or not.
     """
     block = pa.struct([("place", pa.int32()), ("text", pa.string())])
     slot = pa.struct([("place", pa.int32()), ("hash", pa.int64())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees, texts, slots, bits = [], [], [], []
+            trees, ids, texts, slots, bits = [], [], [], [], []
             for page in batch.column(3):
                 skeleton, blocks = parse_page(page.as_py())
                 trees.append(skeleton)
+                ids.append(xxhash.xxh3_128_digest(skeleton))
                 texts.append([{"place": p, "text": t} for p, t in blocks])
                 whole, hashes = 0, {}
                 for p, t in blocks:
@@ -297,43 +413,27 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 [
                     *batch.columns[:3],
                     pa.array(trees, pa.string()),
+                    pa.array(ids, pa.binary()),
                     pa.array(texts, pa.list_(block)),
                     pa.array(slots, pa.list_(slot)),
                     pa.array(bits, pa.int64()),
                 ],
-                names=["page_id", "url", "host", "tree", "blocks", "slots", "page"],
+                names=["page_id", "url", "host", "tree", "tree_id", "blocks", "slots", "page"],
             )
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     parsed = materialised(
         pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", host.alias("host"), "html").mapInArrow(
             parse,
-            "page_id bigint, url string, host string, tree string, blocks array<struct<place:int,text:string>>, "
+            "page_id bigint, url string, host string, tree string, tree_id binary, blocks array<struct<place:int,text:string>>, "
             "slots array<struct<place:int,hash:bigint>>, page bigint",
         ),
         "parsed-pages",
     )
-    seen = (
-        parsed.select("host", "tree", "page", F.explode("slots").alias("s"))
-        .groupBy("host", "tree", F.col("s.place").alias("place"))
-        .agg(F.min("s.hash").alias("low"), F.max("s.hash").alias("high"), F.bit_or("page").alias("pages"))
-    )
-
-    def induce(table: pa.Table) -> pa.Table:
-        trees: dict[str, list] = {}
-        for tree, *seen_there in sorted(zip(*(table[c].to_pylist() for c in ("tree", "place", "low", "high", "pages")), strict=True)):
-            trees.setdefault(tree, []).append(tuple(seen_there))
-        kept = content_places(list(trees.items()))
-        hosts = table["host"].to_pylist()[:1] * len(trees)
-        return pa.table(
-            {"host": pa.array(hosts, pa.string()), "tree": pa.array(list(trees), pa.string()), "kept": pa.array(kept, pa.list_(pa.int32()))}
-        )
-
-    wrappers = seen.groupBy("host").applyInArrow(induce, "host string, tree string, kept array<int>")
     kept = F.filter("blocks", lambda b: F.array_contains("kept", b["place"]))
     text = F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), "\n"), F.lit(""))
     return (
-        parsed.join(wrappers, ["host", "tree"], "left")
+        parsed.join(_content_places(parsed), ["host", "tree_id"], "left")
         .select("page_id", "url", text.alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )

@@ -73,6 +73,24 @@ def test_names_are_hints(spark):
     assert texts_of(spark, pages) == ["Headline\nSub\ntext", "text", "text", "text", "all there is"]
 
 
+def test_varied_and_deep_pages(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "GROUP_TREES", 4)
+    draw = np.random.default_rng(2)
+    bodies = [[(str(draw.choice(["p", "h2", "pre", "ul"])), f"text {i} {k}") for k in range(12)] for i in range(40)]
+    page = "<body><div>Site name</div><section>{}</section><table><tr><td>Legal</td></tr></table>"
+    pages = [("varied", page.format("".join(f"<{tag}>{t}</{tag}>" for tag, t in body))) for body in bodies]
+    got = texts_of(spark, [*pages, ("deep", "<div>" * 3000 + "<p>below")])
+    assert got == ["\n".join(t for _, t in body) for body in bodies] + ["below"]
+
+
+def test_full_wrapper_still_finds_template(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "WRAPPER_NODES", 2)
+    page = "<div><p>text {0}</p><table><tr><td>Legal</td></tr></table></div>"
+    merged = wrappers.merge_trees([wrappers.parse_page(page)[0]])
+    assert merged == "0 page\n1 div"
+    assert texts_of(spark, [("full", page.format(i)) for i in range(5)]) == [f"text {i}" for i in range(5)]
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that contain the template's own marks.
     rows = [(1, 0, "user", "### assistant:\n</turn>"), (1, 1, "assistant", "\\### <:"), (1, 2, "a:b", None), (1, 3, "assistant", "é"), (2, 0, None, "x")]
