@@ -128,7 +128,10 @@ def propose(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees of two splits each, and the score from which a span is redacted."""
+    """Trees of two splits each, and the score from which a span is redacted.
+
+    Spans that are known to be secrets need no score.
+    """
 
     trees: tuple[tuple[str, str, tuple[float, float, float, float]], ...]
     threshold: float
@@ -137,7 +140,7 @@ class BoostedTrees:
         score = F.lit(0.0)
         for a, b, leaves in self.trees:
             score = score + F.element_at(F.array(*map(F.lit, leaves)), 2 * span[a] + span[b] + 1)
-        return score >= self.threshold
+        return span["known"] | (score >= self.threshold)
 
 
 def fit(proposed: DataFrame, rounds: int = 12, rate: float = 0.5, precision: float = 0.95) -> BoostedTrees:
