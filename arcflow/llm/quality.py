@@ -135,8 +135,8 @@ def train(x: np.ndarray, target: np.ndarray, passes: int = 300, rate: float = 2.
 def fit(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Scorer:
     """Estimate the labellers over all of ``docs`` and train the scorer.
 
-    The scorer is fitted on at most ``sample`` documents, half of them with a bad
-    vote, chosen by a hash of their text.
+    The scorer is fitted on at most ``sample`` different texts, half of them with a
+    bad vote, chosen by a hash of the text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,18 +152,24 @@ def fit(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Scorer:
     posterior = label_model(patterns)
     doubted = [k for k, v in posterior.items() if v < 0.5]
     sides = [voted.where(F.col("votes").isin(doubted)), voted.where(~F.col("votes").isin(doubted))]
-    chosen = {r["key"]: posterior[r["votes"]] for side in sides for r in side.orderBy("key").limit(sample // 2).collect()}
+    chosen = {r["key"]: posterior[r["votes"]] for side in sides for r in side.distinct().orderBy("key").limit(sample // 2).collect()}
     wanted = docs.sparkSession.sparkContext.broadcast(chosen)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = set(wanted.value)
         for batch in batches:
-            rows = [(wanted.value[k], t.as_py()) for k, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) if k in wanted.value]
-            packed = [features(t).astype(np.float16).tobytes() for _, t in rows]
-            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in rows], pa.float64()), pa.array(packed, pa.binary())], names=["target", "x"])
-
-    rows = texts.mapInArrow(examples, "target double, x binary").limit(sample).collect()
+            keys, packed = [], []
+            for k, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if k in left:
+                    left.remove(k)
+                    keys.append(k)
+                    packed.append(features(t.as_py()).astype(np.float16).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(packed, pa.binary())], names=["key", "x"])
+
+    # Copies of a text have equal features, and the order of rows does not count.
+    rows = sorted(texts.mapInArrow(examples, "key bigint, x binary").distinct().collect())
     x = np.stack([np.frombuffer(r["x"], np.float16) for r in rows]).astype(np.float32)
-    return train(x, np.array([r["target"] for r in rows]))
+    return train(x, np.array([chosen[r["key"]] for r in rows]))
 
 
 def grade(docs: DataFrame, scorer: Scorer, least: float = 0.5) -> DataFrame:
