@@ -33,6 +33,11 @@ def token_fields(token: Column) -> Column:
     return F.split(token, ",", -1)
 
 
+def has_second_field(token: Column) -> Column:
+    """Whether anything but commas follows the first field."""
+    return token.rlike(r"\A[^,]*,+[^,]")
+
+
 def token_src(token: Column) -> Column:
     return F.element_at(token_fields(token), 1).try_cast("bigint")
 

@@ -134,7 +134,7 @@ def _union(parts: list[DataFrame], caps_df: DataFrame) -> DataFrame:
     return out
 
 
-def feasibility_report(edges: DataFrame, caps_df: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def feasibility_report(edges: DataFrame, caps_df: DataFrame) -> DataFrame:
     """Per distinct cap: edges, two-hop paths, closed paths and distinct triangles.
 
     Triangles are enumerated once on the whole graph and bucketed by their
@@ -149,7 +149,7 @@ def feasibility_report(edges: DataFrame, caps_df: DataFrame, strategy: str = "sh
     )
 
     caps = _cap_list(caps_df)
-    units = triangle_units(edges, strategy).select(
+    units = triangle_units(edges).select(
         F.greatest("v", "u", "w").alias("k"),
         closed_weight().alias("c"),
         directed_count().alias("t"),

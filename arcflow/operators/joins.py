@@ -1,71 +1,85 @@
-"""Join helpers: size-checked broadcast and a skew-safe grid join for hubs."""
+"""Join helpers that hold up on hubs: a replicated join for triangles, a grid join
+for paths, and a sampled join.
+
+None of them looks at the data before it is planned.  Where a table may or may
+not be small enough to broadcast, Spark decides that from its size at run time.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side is only broadcast when it has at most this many rows (a few tens of
-# bytes each once hashed), checked before the join is planned.
-BROADCAST_MAX_ROWS = 2_000_000
-
-# Hub splitting: a vertex whose in x out pairs exceed CELL^2 is cut into a grid
-# of cells of at most about CELL x CELL pairs each.  At most HOT_LIMIT such
-# vertices (the heaviest) are split; that list is what gets broadcast, so its
-# size is bounded whatever the data.  The rest join normally.
+# A vertex with more than CELL x CELL pairs of an incoming and an outgoing row is
+# cut into a grid of cells with at most about that many pairs each.
 CELL = 2048
-HOT_LIMIT = 20_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting beyond)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def vertex_groups(spark: SparkSession) -> int:
+    """The fewest groups whose cells occupy every shuffle partition."""
+    partitions, groups = int(spark.conf.get("spark.sql.shuffle.partitions")), 1
+    while groups * (groups + 1) * (groups + 2) // 6 < partitions:
+        groups += 1
+    return groups
+
+
+def _group(vertex: Column | str, groups: int) -> Column:
+    return F.pmod(F.xxhash64(vertex), F.lit(groups)).cast("int")
+
+
+def _cell(a: Column, b: Column, c: Column) -> Column:
+    """Number of the cell for three groups, whatever their order."""
+    low, high = F.least(a, b, c), F.greatest(a, b, c)
+    mid = a + b + c - low - high
+    return (high * (high + 1) * (high + 2) / 6 + mid * (mid + 1) / 2 + low).cast("int")
+
+
+def cell_of(a: str, b: str, c: str, groups: int) -> Column:
+    """The one cell that a triangle of three vertices belongs to."""
+    return _cell(*(_group(v, groups) for v in (a, b, c)))
 
 
-def hot_vertices(in_out: DataFrame, cell: int = CELL, limit: int = HOT_LIMIT) -> DataFrame:
-    """Grid shape for the heaviest middle vertices.
+def replicate_to_cells(edges: DataFrame, a: str, b: str, groups: int) -> DataFrame:
+    """Copy each edge ``(a, b)`` to every ``cell`` whose triangles can need it.
 
-    ``in_out`` has ``vertex, n_left, n_right``: how many left rows end at the
-    vertex and how many right rows start there.  Returns ``y, rows, cols`` for
-    at most ``limit`` vertices whose product exceeds ``cell``^2.
+    Vertices are hashed into ``groups``, and there is a cell for every three
+    groups.  The third vertex of a triangle may be in any group, so an edge has
+    ``groups`` copies, and the edges between three vertices all meet in
+    ``cell_of`` these.  Each cell is a partition, so joins on ``cell`` and further
+    columns shuffle nothing.  Even a vertex with a large part of all rows spreads
+    over all the cells that hold its group.
     """
-    work = F.col("n_left") * F.col("n_right")
-    return (
-        in_out.where(work > F.lit(cell * cell))
-        .orderBy(work.desc(), F.col("vertex"))
-        .limit(limit)
-        .select(
-            F.col("vertex").alias("y"),
-            F.ceil(F.col("n_left") / F.lit(cell)).cast("int").alias("rows"),
-            F.ceil(F.col("n_right") / F.lit(cell)).cast("int").alias("cols"),
-        )
-    )
+    copies = edges.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    placed = copies.withColumn("cell", _cell(_group(a, groups), _group(b, groups), F.col("cell")))
+    return placed.repartitionById(groups * (groups + 1) * (groups + 2) // 6, "cell")
 
 
-def grid_join_on_middle(left: DataFrame, right: DataFrame, hot: DataFrame) -> DataFrame:
-    """Inner join ``left`` (..., y) with ``right`` (y, ...) on ``y``, hub-safe.
+def join_on_middle(left: DataFrame, right: DataFrame, cell: int = CELL) -> DataFrame:
+    """All pairs of a ``left`` row (..., y) and a ``right`` row (y, ...), hub-safe.
 
-    Rows of a hot ``y`` are spread over a rows x cols grid: a left row takes one
-    grid row by hash and is copied to every column, a right row takes one column
-    and is copied to every grid row.  Each (y, row, col) cell then produces a
-    bounded share of that vertex's pairs, and the copies add only about 2/CELL
-    of the output.  Cold vertices use cell (0, 0) with no copies.
+    The numbers of rows on both sides of each vertex give it a grid: a left row
+    takes one grid row by hash and is copied to every column, a right row takes one
+    column and is copied to every grid row.  Each (y, row, column) then has a
+    bounded share of the vertex's pairs, and copies are few beside the output.
+    Vertices with few pairs have one cell and no copies.
     """
-    hb = F.broadcast(hot)
-    lcols = [c for c in left.columns]
-    rcols = [c for c in right.columns if c != "y"]
-    lt = left.join(hb, "y", "left").select(
-        *lcols,
-        F.pmod(F.xxhash64(*lcols), F.coalesce("rows", F.lit(1))).cast("int").alias("gr"),
-        F.explode(F.sequence(F.lit(0), F.coalesce("cols", F.lit(1)) - 1)).alias("gc"),
+    ends = left.select("y", F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
+        right.select("y", F.lit(0).alias("i"), F.lit(1).alias("o"))
     )
-    rt = right.join(hb, "y", "left").select(
-        "y",
-        *rcols,
-        F.pmod(F.xxhash64("y", *rcols), F.coalesce("cols", F.lit(1))).cast("int").alias("gc"),
-        F.explode(F.sequence(F.lit(0), F.coalesce("rows", F.lit(1)) - 1)).alias("gr"),
+    grids = (
+        ends.groupBy("y")
+        .agg(*(F.sum(c).cast("double").alias(c) for c in ("i", "o")))
+        .where(F.col("i") * F.col("o") > cell * cell)
+        .select("y", F.ceil(F.col("i") / cell).cast("int").alias("rows"), F.ceil(F.col("o") / cell).cast("int").alias("cols"))
     )
-    return lt.join(rt, ["y", "gr", "gc"]).drop("gr", "gc")
+
+    def placed(side: DataFrame, own: str, other: str, at: str, every: str) -> DataFrame:
+        taken = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        return side.join(grids, "y", "left").select(*side.columns, taken.alias(at), copies.alias(every))
+
+    cells = placed(left, "rows", "cols", "gr", "gc").join(placed(right, "cols", "rows", "gc", "gr"), ["y", "gr", "gc"])
+    return cells.drop("gr", "gc")
 
 
 # Resolution of the sampling hashes: uniform integers in [0, 2^40).
@@ -110,19 +124,3 @@ def sampled_join_on_middle(
     )
     joined = lt.join(rt, ["y", "_c"]).where(F.pmod(a + b, F.lit(HASH_RANGE)) < width)
     return joined.drop("_a", "_b", "_c")
-
-
-def skew_safe_lookup(df: DataFrame, key: str, table: DataFrame, weight: str, top: int = HOT_LIMIT) -> DataFrame:
-    """Inner join ``df`` with a one-row-per-key ``table`` on ``key``, safe for hot keys.
-
-    ``weight`` is a column of ``table`` that counts the ``df`` rows per key
-    (such as a degree).  The ``top`` heaviest keys (a bounded list) are joined
-    by broadcast, so their rows never gather in one task; only the other rows
-    are shuffled, and none of their keys holds more than total / ``top`` rows.
-    """
-    hot = F.broadcast(table.orderBy(F.col(weight).desc()).limit(top))
-    marked = df.join(hot, key, "left")
-    extra = [c for c in table.columns if c != key]
-    found = marked.where(F.col(weight).isNotNull())
-    rest = marked.where(F.col(weight).isNull()).drop(*extra).join(table, key)
-    return found.unionByName(rest)

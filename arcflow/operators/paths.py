@@ -2,22 +2,17 @@
 
 Counting never joins: the paths through y number in(y) x out(y), so the total
 is one aggregation over degrees.  Listing is output-bound (a hub y yields
-in x out rows), so it either broadcasts a checked-small edge side or splits
-hub vertices over a grid of tasks.
+in x out rows), so hub vertices are split over a grid of tasks.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.operators.edges import degrees, pair_multiplicities, self_loops
-from arcflow.operators.joins import fits_broadcast, grid_join_on_middle, hot_vertices
-
-log = logging.getLogger(__name__)
+from arcflow.operators.joins import join_on_middle
 
 
 def count_two_hop(edges: DataFrame) -> DataFrame:
@@ -46,37 +41,11 @@ def count_open_paths(edges: DataFrame) -> DataFrame:
     )
 
 
-def _degree_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    n_left = left.groupBy(F.col("y").alias("vertex")).agg(F.count(F.lit(1)).alias("n_left"))
-    n_right = right.groupBy(F.col("y").alias("vertex")).agg(F.count(F.lit(1)).alias("n_right"))
-    return n_left.join(n_right, "vertex")
-
-
-def join_on_middle(left: DataFrame, right: DataFrame, strategy: str = "auto") -> DataFrame:
-    """All pairs of a ``left`` row (..., y) and a ``right`` row (y, ...).
-
-    ``broadcast`` replicates ``right`` (which must be small) so no path is
-    shuffled and hubs cannot skew a task; ``shuffle`` joins on y with hub
-    vertices split over a grid; ``auto`` broadcasts when ``right`` fits.
-    """
-    if strategy not in ("auto", "broadcast", "shuffle"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    if strategy == "auto":
-        strategy = "broadcast" if fits_broadcast(right) else "shuffle"
-    elif strategy == "broadcast" and not fits_broadcast(right):
-        log.warning("edge side exceeds the broadcast limit; using the hub-splitting shuffle join")
-        strategy = "shuffle"
-    if strategy == "broadcast":
-        return left.join(F.broadcast(right), "y")
-    hot = hot_vertices(_degree_pairs(left, right))
-    return grid_join_on_middle(left, right, hot)
-
-
-def two_hop_paths(edges: DataFrame, strategy: str = "auto") -> DataFrame:
+def two_hop_paths(edges: DataFrame) -> DataFrame:
     """Every path x->y->z; edge multiplicities a and b give a x b rows."""
     left = edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))
     right = edges.select(F.col("src").alias("y"), F.col("dst").alias("z"))
-    return join_on_middle(left, right, strategy).select("x", "y", "z")
+    return join_on_middle(left, right).select("x", "y", "z")
 
 
 def drop_round_trips(paths: DataFrame) -> DataFrame:
@@ -84,9 +53,9 @@ def drop_round_trips(paths: DataFrame) -> DataFrame:
     return paths.where(F.col("x") != F.col("z"))
 
 
-def open_paths(edges: DataFrame, strategy: str = "auto") -> DataFrame:
+def open_paths(edges: DataFrame) -> DataFrame:
     """Paths x->y->z with x != z."""
-    return drop_round_trips(two_hop_paths(edges, strategy))
+    return drop_round_trips(two_hop_paths(edges))
 
 
 def _top(df: DataFrame, order, k: int) -> DataFrame:

@@ -12,42 +12,27 @@ edges, which is enough to derive:
   path edges weighted by their multiplicities, the closing edge counted once),
 * per-vertex and per-edge triangle counts and the triangle listing.
 
-``strategy='broadcast'`` replicates the oriented edge table to every task for
-both joins, so wedges are never shuffled; ``'shuffle'`` uses sort-merge joins;
-``'auto'`` broadcasts only after checking the table's row count.
+The enumeration is a shuffle join or, on request, a replicated join; see
+``triangle_units``.  No vertex pairs more than sqrt(2m) neighbours, so neither
+needs a special plan for hubs.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.operators.edges import pair_multiplicities, self_loops
-from arcflow.operators.joins import (
-    CELL,
-    fits_broadcast,
-    grid_join_on_middle,
-    hot_vertices,
-    sampled_join_on_middle,
-    skew_safe_lookup,
-)
-
-log = logging.getLogger(__name__)
+from arcflow.operators.joins import cell_of, join_on_middle, replicate_to_cells, sampled_join_on_middle, vertex_groups
 
 
-def oriented_pairs(edges: DataFrame, split_hot: bool = False) -> DataFrame:
+def oriented_pairs(edges: DataFrame) -> DataFrame:
     """Unordered pairs oriented from lower to higher rank.
 
     Columns: ``lo, hi`` (lo ranks below hi), ``d_hi`` (hi's distinct-neighbour
     count, used to compare ranks later), ``m_lh`` and ``m_hl`` (rows lo->hi and
     hi->lo in the bag, 0 when absent).
-
-    With ``split_hot`` the degree lookups broadcast the heaviest vertices and
-    shuffle only the rest (see ``skew_safe_lookup``); without it Spark's
-    adaptive skew handling splits oversized partitions.
     """
     pairs = pair_multiplicities(edges)
     deg = pairs.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(
@@ -55,12 +40,8 @@ def oriented_pairs(edges: DataFrame, split_hot: bool = False) -> DataFrame:
     )
     da = deg.select(F.col("v").alias("a"), F.col("d").alias("da"))
     db = deg.select(F.col("v").alias("b"), F.col("d").alias("db"))
-    if split_hot:
-        ranked = skew_safe_lookup(skew_safe_lookup(pairs, "a", da, "da"), "b", db, "db")
-    else:
-        ranked = pairs.join(da, "a").join(db, "b")
     a_low = F.col("da") <= F.col("db")  # a < b, so a tie in degree keeps a lower
-    return ranked.select(
+    return pairs.join(da, "a").join(db, "b").select(
         F.when(a_low, F.col("a")).otherwise(F.col("b")).alias("lo"),
         F.when(a_low, F.col("b")).otherwise(F.col("a")).alias("hi"),
         F.when(a_low, F.col("db")).otherwise(F.col("da")).alias("d_hi"),
@@ -69,90 +50,54 @@ def oriented_pairs(edges: DataFrame, split_hot: bool = False) -> DataFrame:
     )
 
 
-def _resolve(oriented: DataFrame, strategy: str) -> str:
-    if strategy not in ("auto", "broadcast", "shuffle"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    if strategy == "shuffle":
-        return strategy
-    if fits_broadcast(oriented):
-        return "broadcast"
-    if strategy == "broadcast":
-        log.warning("oriented edge table exceeds the broadcast limit; using shuffle joins")
-    return "shuffle"
+def _named(o: DataFrame, lo: str, hi: str) -> DataFrame:
+    """The oriented pairs as one side of a triangle, named by its two vertices."""
+    return o.withColumnsRenamed(
+        {"lo": lo, "hi": hi, "d_hi": f"d{hi}", "m_lh": f"m_{lo}{hi}", "m_hl": f"m_{hi}{lo}"}
+    )
 
 
-def is_large_graph(edges: DataFrame) -> bool:
-    """Whether the graph is large enough for hot vertices to matter.
+def _rising() -> Column:
+    """u ranks below w."""
+    return (F.col("du") < F.col("dw")) | ((F.col("du") == F.col("dw")) & (F.col("u") < F.col("w")))
 
-    A vertex with k higher-ranked neighbours has k neighbours of degree >= k,
-    so k^2 <= 2 x (pairs) <= 2 x (edge rows).  Below CELL^2 / 2 rows no vertex
-    needs its wedges split, and no vertex's rows are enough to unbalance a
-    join; a bounded count settles this cheaply.
-    """
-    bound = CELL * CELL // 2
-    return edges.limit(bound + 1).count() > bound
+
+UNIT_COLUMNS = ("v", "u", "w", "m_vu", "m_uv", "m_vw", "m_wv", "m_uw", "m_wu")
 
 
-def triangle_units(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def triangle_units(edges: DataFrame, replicated: bool = False) -> DataFrame:
     """One row per undirected triangle {v, u, w} of the non-loop graph.
 
     v is the lowest-ranked vertex and u ranks below w.  ``m_xy`` columns hold
     the number of x->y rows for all six ordered pairs.
+
+    Paths of two edges are formed at v and then shuffled to the pair (u, w) that
+    may close them.  With ``replicated`` the edges are copied instead, to cells
+    where all paths through them can be formed and closed, and no path is
+    shuffled.  Both work at any size, and neither looks at the data first.
     """
-    large = is_large_graph(edges)
-    o = oriented_pairs(edges, split_hot=large)
-    if strategy != "shuffle":
-        o = o.checkpoint()
-    return units_from_oriented(o, _resolve(o, strategy), large)
-
-
-def units_from_oriented(
-    o: DataFrame, mode: str = "shuffle", large: bool = False, sample_rate: float = 1.0, seed: int = 0
-) -> DataFrame:
-    """Triangle rows from an oriented pair table (see ``triangle_units``).
-
-    ``mode`` is 'shuffle' or 'broadcast' (the oriented table replicated for
-    both joins).  With ``large`` a shuffle splits hub wedges over a grid.  With
-    ``sample_rate`` below 1 each wedge is drawn with that probability before it
-    is formed (``sampled_join_on_middle``), so only the drawn ones are closed.
+    o, cell, own = oriented_pairs(edges), [], F.lit(True)
+    if replicated:
+        groups = vertex_groups(edges.sparkSession)
+        # Nothing here is null.  Where Spark knows that, and all sides use the same
+        # columns, one shuffle serves the three of them.
+        o = replicate_to_cells(o.select(*(F.coalesce(c, F.lit(0)).alias(c) for c in o.columns)), "lo", "hi", groups)
+        # Paths whose ends are in one group are formed in several cells and count in one.
+        cell, own = ["cell"], F.col("cell") == cell_of("v", "u", "w", groups)
+    paths = _named(o, "v", "u").join(_named(o, "v", "w"), ["v", *cell]).where(_rising() & own)
+    return paths.join(_named(o, "u", "w"), ["u", "w", "dw", *cell]).select(*UNIT_COLUMNS)
+
+
+def sampled_triangle_units(o: DataFrame, rate: float, seed: int) -> DataFrame:
+    """Rows of ``triangle_units``, each drawn with chance ``rate``, from oriented pairs.
+
+    The path of two edges is drawn before it is formed, so only the drawn ones
+    are closed (``sampled_join_on_middle``).
     """
-    side = F.broadcast if mode == "broadcast" else (lambda df: df)
-    first = o.select(
-        F.col("lo").alias("y"),
-        F.col("hi").alias("u"),
-        F.col("d_hi").alias("du"),
-        F.col("m_lh").alias("m_vu"),
-        F.col("m_hl").alias("m_uv"),
-    )
-    second = o.select(
-        F.col("lo").alias("y"),
-        F.col("hi").alias("w"),
-        F.col("d_hi").alias("dw"),
-        F.col("m_lh").alias("m_vw"),
-        F.col("m_hl").alias("m_wv"),
-    )
-    if sample_rate < 1.0:
-        pairs = sampled_join_on_middle(first, second, sample_rate, seed, ["y", "u"], ["y", "w"])
-    elif mode == "broadcast" or not large:
-        pairs = first.join(side(second), "y")
-    else:
-        # Split the few vertices with very many higher-ranked neighbours over a
-        # grid of tasks, so no single task enumerates all of their wedges.
-        fan = o.groupBy(F.col("lo").alias("vertex")).agg(F.count(F.lit(1)).alias("n_left"))
-        hot = hot_vertices(fan.withColumn("n_right", F.col("n_left")))
-        pairs = grid_join_on_middle(first, second, hot)
-    wedges = pairs.withColumnRenamed("y", "v").where(
-        (F.col("du") < F.col("dw")) | ((F.col("du") == F.col("dw")) & (F.col("u") < F.col("w")))
-    )
-    closing = o.select(
-        F.col("lo").alias("u"),
-        F.col("hi").alias("w"),
-        F.col("m_lh").alias("m_uw"),
-        F.col("m_hl").alias("m_wu"),
-    )
-    return wedges.join(side(closing), ["u", "w"]).select(
-        "v", "u", "w", "m_vu", "m_uv", "m_vw", "m_wv", "m_uw", "m_wu"
-    )
+    first = _named(o, "y", "u").withColumnsRenamed({"m_yu": "m_vu", "m_uy": "m_uv"})
+    second = _named(o, "y", "w").withColumnsRenamed({"m_yw": "m_vw", "m_wy": "m_wv"})
+    paths = sampled_join_on_middle(first, second, rate, seed, ["y", "u"], ["y", "w"]).where(_rising())
+    return paths.withColumnRenamed("y", "v").join(_named(o, "u", "w").drop("dw"), ["u", "w"]).select(*UNIT_COLUMNS)
 
 
 def _cycle_a() -> Column:
@@ -184,16 +129,16 @@ def closed_weight() -> Column:
     return (a + b).cast("bigint")
 
 
-def count_triangles(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def count_triangles(edges: DataFrame, replicated: bool = False) -> DataFrame:
     """Distinct directed triangles (three different vertices), rotations once."""
-    units = triangle_units(edges, strategy)
+    units = triangle_units(edges, replicated)
     return units.agg(checked_sum(directed_count()).alias("triangles"))
 
 
 TRIAD_TYPES = ("030C", "030T", "120C", "120D", "120U", "210", "300")
 
 
-def triangle_census(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def triangle_census(edges: DataFrame) -> DataFrame:
     """How many sets of three mutually linked vertices have each direction pattern.
 
     The names are those of the usual triad census; every type has a row.
@@ -217,7 +162,7 @@ def triangle_census(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
         .when(_cycle_a() | _cycle_b(), "030C")
         .otherwise("030T")
     )
-    counts = triangle_units(edges, strategy).select(kind.alias("type")).agg(
+    counts = triangle_units(edges).select(kind.alias("type")).agg(
         *(F.count_if(F.col("type") == t).alias(t) for t in TRIAD_TYPES)
     )
     return counts.select(
@@ -237,9 +182,9 @@ def _rotations(units: DataFrame) -> DataFrame:
     return units.select(F.inline(cyc))
 
 
-def list_triangles(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def list_triangles(edges: DataFrame) -> DataFrame:
     """Each distinct directed triangle once, rotated so ``a`` is its smallest id."""
-    t = _rotations(triangle_units(edges, strategy))
+    t = _rotations(triangle_units(edges))
     p, q, r = F.col("p"), F.col("q"), F.col("r")
     a = F.least(p, q, r)
     return t.select(
@@ -249,9 +194,9 @@ def list_triangles(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     )
 
 
-def triangles_per_vertex(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """Distinct directed triangles each vertex belongs to (vertices in none absent)."""
-    units = triangle_units(edges, strategy).where(_cycle_a() | _cycle_b())
+    units = triangle_units(edges).where(_cycle_a() | _cycle_b())
     n = directed_count()
     return (
         units.select(F.explode(F.array("v", "u", "w")).alias("vertex"), n.alias("n"))
@@ -260,9 +205,9 @@ def triangles_per_vertex(edges: DataFrame, strategy: str = "shuffle") -> DataFra
     )
 
 
-def triangles_per_edge(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def triangles_per_edge(edges: DataFrame) -> DataFrame:
     """Distinct directed triangles through each distinct edge (edges on none absent)."""
-    t = _rotations(triangle_units(edges, strategy))
+    t = _rotations(triangle_units(edges))
     e = t.select(
         F.inline(
             F.array(
@@ -295,18 +240,18 @@ def loop_closures(edges: DataFrame) -> DataFrame:
     ).where(F.col("p") > 0)
 
 
-def count_closed_paths(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def count_closed_paths(edges: DataFrame, replicated: bool = False) -> DataFrame:
     """Open two-hop paths closed by a returning edge, as the triangle job counts them.
 
     Path edges with multiplicities a and b count a x b, the closing edge once,
     and every triangle once per rotation (not divided by 3).
     """
-    tri = triangle_units(edges, strategy).select(closed_weight().alias("p"))
+    tri = triangle_units(edges, replicated).select(closed_weight().alias("p"))
     loops = loop_closures(edges).select("p")
     return tri.unionByName(loops).agg(checked_sum(F.col("p")).alias("closed_paths"))
 
 
-def closed_fraction(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def closed_fraction(edges: DataFrame) -> DataFrame:
     """Share of open paths among distinct non-loop edges closed by a returning edge.
 
     Everything comes from one aggregation of unordered pairs: a pair {a, b}
@@ -330,7 +275,7 @@ def closed_fraction(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
         checked_product(F.col("i"), F.col("o")).alias("o"), F.lit(0).cast("bigint").alias("c")
     )
     round_trips = pairs.select((-2 * ab * ba).alias("o"), F.lit(0).cast("bigint").alias("c"))
-    closed = triangle_units(edges, strategy).select(
+    closed = triangle_units(edges).select(
         F.lit(0).cast("bigint").alias("o"), (3 * directed_count()).alias("c")
     )
     tot = open_part.unionByName(round_trips).unionByName(closed).agg(
@@ -345,16 +290,15 @@ def closed_fraction(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
     )
 
 
-def endpoint_counts(edges: DataFrame, strategy: str = "auto") -> DataFrame:
+def endpoint_counts(edges: DataFrame) -> DataFrame:
     """Per (x, z) with an open path: number of paths and whether z->x exists."""
     from arcflow.operators.edges import edge_multiplicity
-    from arcflow.operators.paths import join_on_middle
 
     m = edge_multiplicity(edges)
     left = m.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("multiplicity").alias("a"))
     right = m.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("multiplicity").alias("b"))
     pairs = (
-        join_on_middle(left, right, strategy)
+        join_on_middle(left, right)
         .where(F.col("x") != F.col("z"))
         .groupBy("x", "z")
         .agg(checked_sum(checked_product(F.col("a"), F.col("b"))).alias("paths"))
@@ -365,9 +309,9 @@ def endpoint_counts(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     )
 
 
-def closed_paths(edges: DataFrame, strategy: str = "auto") -> DataFrame:
+def closed_paths(edges: DataFrame) -> DataFrame:
     """List open paths x->y->z that some edge z->x closes (path edges multiply)."""
     from arcflow.operators.paths import open_paths
 
     back = edges.select(F.col("src").alias("z"), F.col("dst").alias("x"))
-    return open_paths(edges, strategy).join(back, ["z", "x"], "left_semi").select("x", "y", "z")
+    return open_paths(edges).join(back, ["z", "x"], "left_semi").select("x", "y", "z")

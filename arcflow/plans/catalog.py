@@ -302,7 +302,8 @@ COUNT_CLOSED_PATHS_BROADCAST_SQL = COUNT_CLOSED_PATHS_SQL
 
 
 def count_closed_paths_broadcast(spark, tables_dir):
-    return T.count_closed_paths(graph(spark, tables_dir, TRIANGLE_JOB_CAP), strategy="broadcast")
+    """The closed paths, with edges replicated so that no path is shuffled."""
+    return T.count_closed_paths(graph(spark, tables_dir, TRIANGLE_JOB_CAP), replicated=True)
 
 
 COUNT_CLOSED_PATHS_UNCAPPED_SQL = f"""
@@ -342,7 +343,8 @@ COUNT_TRIANGLES_BROADCAST_SQL = COUNT_TRIANGLES_SQL
 
 
 def count_triangles_broadcast(spark, tables_dir):
-    return T.count_triangles(graph(spark, tables_dir), strategy="broadcast")
+    """The triangles, with edges replicated so that no path is shuffled."""
+    return T.count_triangles(graph(spark, tables_dir), replicated=True)
 
 
 COUNT_TRIANGLES_CAPPED_SQL = _triangles_sql(
@@ -594,8 +596,12 @@ def read_edge_csv(spark, tables_dir):
 
 VALID_EDGES_SQL = f"(SELECT src, dst FROM {TOKENS_SQL} WHERE reason IS NULL)"
 
-EXACT_TWO_HOP_JOB_SQL = f"""
-SELECT count(*) AS two_hop_paths FROM {VALID_EDGES_SQL} a JOIN {VALID_EDGES_SQL} b ON a.dst = b.src"""
+EXACT_TWO_HOP_JOB_SQL = r"""
+WITH t AS (SELECT unnest(string_split_regex(line, '[ \t\r\n\f]+')) AS token FROM edge_lines),
+e AS (SELECT split_part(token, ',', 1) AS src, split_part(token, ',', 2) AS dst FROM t
+  WHERE rtrim(substr(token, strpos(token || ',', ',')), ',') <> ''),
+i AS (SELECT dst AS v, count(*) AS n FROM e GROUP BY dst), o AS (SELECT src AS v, count(*) AS n FROM e GROUP BY src)
+SELECT CAST(coalesce(sum(i.n * o.n), 0) AS BIGINT) AS two_hop_paths FROM i JOIN o ON i.v = o.v"""
 
 
 def exact_two_hop_job(spark, tables_dir):

@@ -19,7 +19,7 @@ from arcflow.operators.edges import cap_edges, count_edges
 from arcflow.operators.paths import count_two_hop, open_paths, two_hop_paths
 from arcflow.operators.triangles import count_closed_paths, count_triangles
 from arcflow.plans import fs
-from arcflow.sources.edge_text import ingest_edge_lines, typed_edges
+from arcflow.sources.edge_text import ingest_edge_lines, ingest_text_edges, text_edges, typed_edges
 from arcflow.sources.paths_text import read_paths, write_labelled_paths, write_paths
 
 log = logging.getLogger(__name__)
@@ -57,9 +57,14 @@ def ingest_graph(spark: SparkSession, lines: DataFrame, out_dir: str, resume: bo
 
 
 def exact_two_hop_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Count every two-hop path of the parsed graph (no cap, no listing)."""
+    """Count every two-hop path of the whole text (no cap, no listing).
+
+    Ids are text and match only when exactly equal, so handles and numbers of any
+    length are vertices, and ``07`` is another one than ``7``.
+    """
     _require_new(spark, out_dir)
-    return count_two_hop(ingest_graph(spark, lines, out_dir))
+    ingest_text_edges(lines, f"{out_dir}/tokens")
+    return count_two_hop(text_edges(spark, f"{out_dir}/tokens"))
 
 
 def capped_edges_job(spark: SparkSession, lines: DataFrame, out_dir: str, cap: int = EDGE_JOB_CAP) -> DataFrame:
@@ -115,11 +120,11 @@ def triangle_job(
 def triangle_replicated_job(
     spark: SparkSession, lines: DataFrame, out_dir: str, cap: int = TRIANGLE_JOB_CAP
 ) -> DataFrame:
-    """Same count as ``triangle_job`` with the edge side replicated to every
-    task; no path is written or shuffled."""
+    """Same count as ``triangle_job`` with edges replicated to all tasks that can
+    close a path through them; no path is written or shuffled."""
     _require_new(spark, out_dir)
     g = cap_edges(ingest_graph(spark, lines, out_dir), cap)
-    return count_closed_paths(g, strategy="broadcast")
+    return count_closed_paths(g, replicated=True)
 
 
 def exact_triangle_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:

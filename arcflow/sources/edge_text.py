@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from arcflow.functions.tokens import (
     CSV_EDGE_LINE,
+    REASON_TOO_FEW,
+    has_second_field,
     line_tokens,
+    token_fields,
     token_dst,
     token_reason,
     token_src,
@@ -155,3 +158,29 @@ def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
         .where(F.col("kind") == "bad")
         .select("line_id", "file", "line_no", "token_no", "token", "reason")
     )
+
+
+def ingest_text_edges(lines: DataFrame, out_dir: str) -> None:
+    """Like ``ingest_edge_lines`` for ids that are text and stay as they are.
+
+    A token is an edge between its first two fields, which may be empty; one
+    without a second field goes to the quarantine.
+    """
+    fields, edge = token_fields(F.col("token")), has_second_field(F.col("token"))
+    t = tokens(lines).select(
+        "line_id",
+        "file",
+        "line_no",
+        "token_no",
+        "token",
+        F.when(edge, F.element_at(fields, 1)).alias("src"),
+        F.when(edge, F.element_at(fields, 2)).alias("dst"),
+        F.when(~edge, F.lit(REASON_TOO_FEW)).alias("reason"),
+        F.when(edge, F.lit("edge")).otherwise(F.lit("bad")).alias("kind"),
+    )
+    t.write.partitionBy("kind").mode("errorifexists").parquet(out_dir)
+
+
+def text_edges(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The edges ``src, dst`` between text ids written by ``ingest_text_edges``."""
+    return spark.read.schema("src string, dst string, kind string").parquet(out_dir).where("kind = 'edge'").select("src", "dst")

@@ -53,6 +53,18 @@ def test_capped_two_hop_job_reports_count(spark, scratch):
     assert written.where(~F.col("value").startswith("2HopPaths\t")).count() == 0
 
 
+def test_exact_two_hop_job_keeps_ids_as_text(spark, scratch):
+    # Made-up tokens: 07, +7 and 7 are three vertices; '12', '12,' and '12,,' are no edges.
+    text = ["07,1 1,7", "1,+7 7,2", "@a,@b @b,src", "12 12, 12,,", ",5 5, x,,9"]
+    out = f"{scratch}/text"
+    # 07->1->7, 07->1->+7, 1->7->2, @a->@b->src, and x->''->5.
+    assert J.exact_two_hop_job(spark, lines_df(spark, text), out).first()["two_hop_paths"] == 5
+    bad = spark.read.parquet(f"{out}/tokens").where("kind = 'bad'")
+    assert sorted((r["line_no"], r["token_no"], r["token"]) for r in bad.collect()) == [
+        (4, 1, "12"), (4, 2, "12,"), (4, 3, "12,,"), (5, 2, "5,")
+    ]
+
+
 def test_append_loads_each_file_once(spark, scratch):
     a = lines_df(spark, ["1,2", "x"], file="a.txt")
     b = lines_df(spark, ["3,4 5,6"], file="b.txt")

@@ -31,13 +31,18 @@ def test_cap_and_null_filter_reach_the_scan(spark, data_root):
     assert "crawled_at" not in p
 
 
-def test_broadcast_strategy_broadcasts(spark, data_root):
+def test_replicated_join_shuffles_no_path(spark, data_root):
     g = load_follow_edges(spark, f"{data_root}/sf0.001/follow_edges.parquet")
-    assert "BroadcastHashJoin" in plan(T.count_triangles(g, "broadcast"))
-    assert "BroadcastHashJoin" in plan(P.two_hop_paths(E.cap_edges(g, 100000), "broadcast"))
-
-
-def test_shuffle_strategy_splits_hubs(spark, data_root):
-    g = load_follow_edges(spark, f"{data_root}/sf0.001/follow_edges.parquet")
-    p = plan(P.two_hop_paths(g, "shuffle"))
-    assert "sequence" in p and "xxhash64" in p
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        physical = plan(T.triangle_units(g, replicated=True)).split("== Physical Plan ==")[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = [line for line in physical.splitlines() if "Join" in line or "Exchange" in line]
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    # Below the join that closes paths, each way down meets the join that forms them
+    # or the exchange that deals cells, and nothing is shuffled above that exchange.
+    assert "Join" in lines[0] and "Join" in lines[1] and depth[1] > depth[0]
+    assert "direct_shuffle_partition_id(cell" in lines[2]
+    assert physical.count("direct_shuffle_partition_id(cell") == 3

@@ -40,9 +40,9 @@ def test_counts_match_model(spark, seed):
     e = edges_df(spark, rows)
     assert P.count_two_hop(e).first()[0] == two_hop
     assert P.count_open_paths(e).first()[0] == n_open
-    for strategy in ("shuffle", "broadcast"):
-        assert T.count_closed_paths(e, strategy).first()[0] == closed
-        assert T.count_triangles(e, strategy).first()[0] == tri
+    for replicated in (False, True):
+        assert T.count_closed_paths(e, replicated).first()[0] == closed
+        assert T.count_triangles(e, replicated).first()[0] == tri
     # Sum over closed endpoint pairs equals the closed-path count.
     ec = T.endpoint_counts(e)
     assert (ec.where("closed").groupBy().sum("paths").first()[0] or 0) == closed
@@ -76,9 +76,7 @@ def test_grid_join_splits_hubs_exactly(spark):
     e = edges_df(spark, rows)
     left = e.selectExpr("src AS x", "dst AS y")
     right = e.selectExpr("src AS y", "dst AS z")
-    hot = joins.hot_vertices(P._degree_pairs(left, right), cell=3)
-    assert hot.count() > 0
-    got = Counter(tuple(r) for r in joins.grid_join_on_middle(left, right, hot).select("x", "y", "z").collect())
+    got = Counter(tuple(r) for r in joins.join_on_middle(left, right, cell=3).select("x", "y", "z").collect())
     out_ = {}
     for s, d in rows:
         out_.setdefault(s, []).append(d)
@@ -127,19 +125,18 @@ def test_cap_for_path_budget(spark, budget, spread):
         assert p(cap + 1) > budget
 
 
-def test_hot_vertex_paths_give_the_same_counts(spark, monkeypatch):
-    from arcflow.operators import joins
-
-    monkeypatch.setattr(T, "is_large_graph", lambda edges: True)
-    monkeypatch.setattr(T, "hot_vertices", lambda df: joins.hot_vertices(df, cell=2))
-    monkeypatch.setattr(
-        T, "skew_safe_lookup", lambda df, key, table, weight: joins.skew_safe_lookup(df, key, table, weight, top=3)
-    )
+@pytest.mark.parametrize("partitions", [1, 8, 60])
+def test_replicated_join_with_any_number_of_cells(spark, partitions):
     rows = random_graph(9, n=30, m=400)
     _, _, closed, tri = model(rows)
     e = edges_df(spark, rows)
-    assert T.count_triangles(e).first()[0] == tri
-    assert T.count_closed_paths(e).first()[0] == closed
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert T.count_triangles(e, replicated=True).first()[0] == tri
+        assert T.count_closed_paths(e, replicated=True).first()[0] == closed
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.mark.parametrize("rate", [0.5, 0.1, 0.013, 0.9])

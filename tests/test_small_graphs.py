@@ -33,19 +33,19 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("strategy", ["shuffle", "broadcast"])
-def test_small_graph(spark, name, strategy):
+@pytest.mark.parametrize("replicated", [False, True])
+def test_small_graph(spark, name, replicated):
     text, cap, n_edges, two_hop, n_open, closed, tri = CASES[name]
     e = E.cap_edges(edges_df(spark, g(text)), cap)
     assert E.count_edges(e).first()["edges"] == n_edges
     assert P.count_two_hop(e).first()["two_hop_paths"] == two_hop
     assert P.count_open_paths(e).first()["open_paths"] == n_open
-    assert P.open_paths(e, strategy).count() == n_open
-    assert P.two_hop_paths(e, strategy).count() == two_hop
-    assert T.count_closed_paths(e, strategy).first()["closed_paths"] == closed
-    assert T.closed_paths(e, strategy).count() == closed
-    assert T.count_triangles(e, strategy).first()["triangles"] == tri
-    assert T.list_triangles(e, strategy).count() == tri
+    assert P.open_paths(e).count() == n_open
+    assert P.two_hop_paths(e).count() == two_hop
+    assert T.count_closed_paths(e, replicated).first()["closed_paths"] == closed
+    assert T.closed_paths(e).count() == closed
+    assert T.count_triangles(e, replicated).first()["triangles"] == tri
+    assert T.list_triangles(e).count() == tri
 
 
 def test_list_triangles_rotation(spark):
