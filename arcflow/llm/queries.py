@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arcflow.llm import decontaminate, language, minhash, packing, pii, quality, topk, warc, wrappers
+from arcflow.llm import curriculum, decontaminate, language, minhash, packing, pii, quality, topk, warc, whitening, wrappers
 from arcflow.session import fresh_output_dir
 from arcflow.sources.tables import table_path
 
 
+# Over a whole run the sources weigh 3, 1 and 2 in turn: the first fade out, the next come in.
+SCHEDULES = ([(0, 4), (1, 2)], [(0, 0.5), (1, 1.5)], [(0, 2), (1, 2)])
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -77,3 +81,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return wrappers.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the four leading components, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When training takes each document of a mix of 1.5 times all words, none more than twice."""
+    return curriculum.mix(_table(spark, tables_dir, "documents"), SCHEDULES, share=1.5, repeats=2)

@@ -82,7 +82,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256)
 
     Vectors that are null, or hold a null, NaN or infinite component, take no
     part, nor do rows without an id.  Of vectors of unequal length the shorter
-    ones count as ending in zeros.  Further columns are not read.
+    ones count as ending in zeros.  Rows that share an id are separate candidates, but
+    one query, that with the smallest vector.  Further columns are not read.
 
     Blocks of queries meet blocks of candidates: either side is copied to the
     blocks of the other, so what a task holds is bounded at any size.
@@ -99,7 +100,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256)
     left, right = asking // QUERIES_PER_BLOCK + 1, n // CANDIDATES_PER_BLOCK + 1
     block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    queries = rows.where("asks").select("id", "v", block(left).alias("q"), every(right).alias("c"))
+    asked = rows.where("asks").groupBy("id").agg(F.min("v").alias("v"))
+    queries = asked.select("id", "v", block(left).alias("q"), every(right).alias("c"))
     candidates = rows.select("id", "v", block(right).alias("c"), every(left).alias("q"))
 
     def run(asked: pa.Table, found: pa.Table) -> pa.Table:

@@ -118,4 +118,8 @@ def test_nearest_matches_full_search(spark):
         order = [j for j in np.lexsort((ids, -(v @ v[i]))) if j != i][:5]
         expected |= {(int(ids[i]), n + 1, int(ids[j]), int(v[j] @ v[i])) for n, j in enumerate(order)}
     assert got == expected
+    # A query that occurs twice is asked once.
+    again = topk.nearest(table.union(table.where("vec_id = 50")), F.col("vec_id") % 50 == 0)
+    assert {tuple(r) for r in again.where("query_id = 50").collect()} == {r for r in got if r[0] == 50}
+    assert again.count() == len(got)
     assert topk.nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
