@@ -18,7 +18,7 @@ from arcflow.llm.scratch import materialised
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents that one running sum covers.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 2_000
 
 #: Points (progress, weight): progress rises from 0 to 1, weights are straight between.
 Schedule = Sequence[tuple[float, float]]
