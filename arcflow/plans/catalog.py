@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.functions.ids import EDGE_JOB_CAP, TRIANGLE_JOB_CAP, TWO_HOP_JOB_CAP
+from arcflow.operators import accounts as A
 from arcflow.operators import caps as C
+from arcflow.operators import components as G
 from arcflow.operators import edges as E
 from arcflow.operators import paths as P
 from arcflow.operators import sketches as S
@@ -418,6 +420,38 @@ def triangle_census(spark, tables_dir):
     return T.triangle_census(graph(spark, tables_dir))
 
 
+def strong_components(spark, tables_dir):
+    """Sets of accounts that reach each other; every directed triangle lies inside one."""
+    return G.strong_components(graph(spark, tables_dir))
+
+
+def triangle_groups(spark, tables_dir):
+    """Close-knit groups: directed triangles joined through shared follow edges."""
+    return G.triangle_groups(graph(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Accounts
+
+
+def account_influence(spark, tables_dir):
+    """Score accounts so that a follow from an influential one weighs more."""
+    return A.influence(graph(spark, tables_dir))
+
+
+FOLLOW_SUGGESTIONS_SQL = f"""
+WITH d AS {D_SQL}, c AS (SELECT a.src AS vertex, b.dst AS suggested, count(*) AS shared
+  FROM d a JOIN d b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2),
+r AS (SELECT vertex, CAST(row_number() OVER (PARTITION BY vertex ORDER BY shared DESC, suggested) AS INTEGER) AS rank,
+  suggested, shared FROM c ANTI JOIN d ON d.src = c.vertex AND d.dst = c.suggested)
+SELECT * FROM r WHERE rank <= 10"""
+
+
+def follow_suggestions(spark, tables_dir):
+    """Up to ten accounts for each account that those it follows follow."""
+    return A.follow_suggestions(graph(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Caps and sizing
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on.  Adaptive execution coalesces small shuffle
 # partitions and splits partitions that a hot key makes large.
@@ -43,3 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/arcflow/{name}-{uuid.uuid4().hex}"
+
+
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below ``spark.checkpoint.dir`` and return it as a fresh scan.
+
+    The copy survives lost executors and lets several consumers share one
+    computation.  Spark knows its size, and reads only the columns that are used.
+    """
+    spark = df.sparkSession
+    path = fresh_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
