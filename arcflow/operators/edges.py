@@ -7,6 +7,8 @@ one row per edge.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,20 +105,23 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def pair_multiplicities(edges: DataFrame) -> DataFrame:
+def pair_multiplicities(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per unordered pair of different vertices ``a < b``: rows a->b and b->a.
 
+    The columns ``by`` tell separate graphs apart.
+
     One shuffle on the pair; both directions of a pair meet in one row, which
     is what reciprocity, mutual pairs and the triangle operators need.
     """
     return (
         edges.where(F.col("src") != F.col("dst"))
         .select(
+            *by,
             F.least("src", "dst").alias("a"),
             F.greatest("src", "dst").alias("b"),
             (F.col("src") < F.col("dst")).alias("fwd"),
         )
-        .groupBy("a", "b")
+        .groupBy(*by, "a", "b")
         .agg(
             F.count_if(F.col("fwd")).cast("bigint").alias("m_ab"),
             F.count_if(~F.col("fwd")).cast("bigint").alias("m_ba"),

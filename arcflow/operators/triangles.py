@@ -19,6 +19,8 @@ needs a special plan for hubs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,22 @@ from arcflow.operators.edges import pair_multiplicities, self_loops
 from arcflow.operators.joins import cell_of, join_on_middle, replicate_to_cells, sampled_join_on_middle, vertex_groups
 
 
-def oriented_pairs(edges: DataFrame) -> DataFrame:
+def oriented_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unordered pairs oriented from lower to higher rank.
 
     Columns: ``lo, hi`` (lo ranks below hi), ``d_hi`` (hi's distinct-neighbour
     count, used to compare ranks later), ``m_lh`` and ``m_hl`` (rows lo->hi and
-    hi->lo in the bag, 0 when absent).
+    hi->lo in the bag, 0 when absent).  The columns ``by`` tell separate graphs apart.
     """
-    pairs = pair_multiplicities(edges)
-    deg = pairs.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(
+    pairs = pair_multiplicities(edges, by)
+    deg = pairs.select(*by, F.explode(F.array("a", "b")).alias("v")).groupBy(*by, "v").agg(
         F.count(F.lit(1)).alias("d")
     )
-    da = deg.select(F.col("v").alias("a"), F.col("d").alias("da"))
-    db = deg.select(F.col("v").alias("b"), F.col("d").alias("db"))
+    da = deg.select(*by, F.col("v").alias("a"), F.col("d").alias("da"))
+    db = deg.select(*by, F.col("v").alias("b"), F.col("d").alias("db"))
     a_low = F.col("da") <= F.col("db")  # a < b, so a tie in degree keeps a lower
-    return pairs.join(da, "a").join(db, "b").select(
+    return pairs.join(da, [*by, "a"]).join(db, [*by, "b"]).select(
+        *by,
         F.when(a_low, F.col("a")).otherwise(F.col("b")).alias("lo"),
         F.when(a_low, F.col("b")).otherwise(F.col("a")).alias("hi"),
         F.when(a_low, F.col("db")).otherwise(F.col("da")).alias("d_hi"),
@@ -65,7 +68,7 @@ def _rising() -> Column:
 UNIT_COLUMNS = ("v", "u", "w", "m_vu", "m_uv", "m_vw", "m_wv", "m_uw", "m_wu")
 
 
-def triangle_units(edges: DataFrame, replicated: bool = False) -> DataFrame:
+def triangle_units(edges: DataFrame, replicated: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per undirected triangle {v, u, w} of the non-loop graph.
 
     v is the lowest-ranked vertex and u ranks below w.  ``m_xy`` columns hold
@@ -75,8 +78,13 @@ def triangle_units(edges: DataFrame, replicated: bool = False) -> DataFrame:
     may close them.  With ``replicated`` the edges are copied instead, to cells
     where all paths through them can be formed and closed, and no path is
     shuffled.  Both work at any size, and neither looks at the data first.
+
+    The columns ``by`` tell separate graphs apart; a shuffle join finds the
+    triangles of all of them at once.
     """
-    o, cell, own = oriented_pairs(edges), [], F.lit(True)
+    if replicated and by:
+        raise ValueError("separate graphs are joined by shuffles only")
+    o, cell, own = oriented_pairs(edges, by), list(by), F.lit(True)
     if replicated:
         groups = vertex_groups(edges.sparkSession)
         # Nothing here is null.  Where Spark knows that, and all sides use the same
@@ -85,7 +93,7 @@ def triangle_units(edges: DataFrame, replicated: bool = False) -> DataFrame:
         # Paths whose ends are in one group are formed in several cells and count in one.
         cell, own = ["cell"], F.col("cell") == cell_of("v", "u", "w", groups)
     paths = _named(o, "v", "u").join(_named(o, "v", "w"), ["v", *cell]).where(_rising() & own)
-    return paths.join(_named(o, "u", "w"), ["u", "w", "dw", *cell]).select(*UNIT_COLUMNS)
+    return paths.join(_named(o, "u", "w"), ["u", "w", "dw", *cell]).select(*by, *UNIT_COLUMNS)
 
 
 def sampled_triangle_units(o: DataFrame, rate: float, seed: int) -> DataFrame:
@@ -135,6 +143,14 @@ def count_triangles(edges: DataFrame, replicated: bool = False) -> DataFrame:
     return units.agg(checked_sum(directed_count()).alias("triangles"))
 
 
+def count_triangles_by(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``count_triangles`` of every graph that the columns ``by`` tell apart.
+
+    Graphs without a triangle have no row.
+    """
+    return triangle_units(edges, by=by).groupBy(*by).agg(checked_sum(directed_count()).alias("triangles")).where("triangles > 0")
+
+
 TRIAD_TYPES = ("030C", "030T", "120C", "120D", "120U", "210", "300")
 
 

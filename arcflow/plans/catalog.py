@@ -28,6 +28,7 @@ from arcflow.operators import triangles as T
 from arcflow.plans import jobs as J
 from arcflow.session import fresh_output_dir
 from arcflow.sources import edge_text as X
+from arcflow.sources import handles as H
 from arcflow.sources import paths_text as PT
 from arcflow.sources import tables as TB
 from arcflow.sources.tables import load_caps, table_path
@@ -698,3 +699,40 @@ EXACT_TRIANGLE_JOB_SQL = _triangles_sql(f"(SELECT DISTINCT src, dst FROM {VALID_
 
 def exact_triangle_job(spark, tables_dir):
     return J.exact_triangle_job(spark, lines(spark, tables_dir), fresh_output_dir(spark, "exact_triangle_job"))
+
+
+COUNT_TRIANGLES_ON_EDGE_LINES_SQL = f"""
+WITH t AS (SELECT regexp_extract(file, '^(.*)/', 1) AS folder, src, dst, reason FROM {TOKENS_SQL}),
+d AS (SELECT DISTINCT folder, src, dst FROM t WHERE reason IS NULL AND src <> dst),
+n AS (SELECT a.folder, count(*) // 3 AS triangles FROM d a JOIN d b ON a.folder = b.folder AND a.dst = b.src
+  JOIN d c ON c.folder = a.folder AND c.src = b.dst AND c.dst = a.src GROUP BY a.folder)
+SELECT f.folder, (SELECT count(*) FROM t WHERE t.folder = f.folder AND reason IS NULL) AS edges,
+  (SELECT count(*) FROM t WHERE t.folder = f.folder AND reason IS NOT NULL) AS bad_tokens, coalesce(n.triangles, 0) AS triangles
+FROM (SELECT DISTINCT regexp_extract(file, '^(.*)/', 1) AS folder FROM edge_lines) f LEFT JOIN n ON n.folder = f.folder"""
+
+
+def count_triangles_on_edge_lines(spark, tables_dir):
+    """Distinct directed triangles and malformed tokens of every crawl folder."""
+    return J.triangles_by_folder(
+        spark, lines(spark, tables_dir), fresh_output_dir(spark, "count_triangles_on_edge_lines")
+    )
+
+
+RESOLVE_HANDLE_EDGES_SQL = r"""
+WITH l AS (SELECT line_id, file, line FROM edge_lines UNION ALL SELECT line_id, file, line FROM handle_lines),
+s AS (SELECT line_id, file, list_filter(string_split_regex(line, '[ \t\r\n\f]+'), lambda x: x <> '') AS toks FROM l),
+t AS (SELECT line_id, file, CAST(unnest(range(1, len(toks) + 1)) AS INTEGER) AS token_no, string_split(unnest(toks), ',') AS f FROM s),
+h AS (SELECT translate(handle, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS handle, min(account_id) AS id
+  FROM accounts WHERE handle IS NOT NULL GROUP BY 1 HAVING count(DISTINCT account_id) = 1),
+e AS (SELECT t.*, CASE WHEN f[1][1] = '@' THEN a.id WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS src,
+    CASE WHEN f[2][1] = '@' THEN b.id WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS dst
+  FROM t LEFT JOIN h a ON '@' || a.handle = translate(f[1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+  LEFT JOIN h b ON '@' || b.handle = translate(f[2], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+SELECT line_id, file, token_no, src, dst FROM e WHERE src IS NOT NULL AND dst IS NOT NULL"""
+
+
+def resolve_handle_edges(spark, tables_dir):
+    """The edges of both crawls, with handles looked up in the account directory."""
+    text = lines(spark, tables_dir).unionByName(X.load_edge_lines(spark, table_path(tables_dir, "handle_lines")))
+    accounts = spark.read.schema("account_id bigint, handle string").parquet(table_path(tables_dir, "accounts"))
+    return H.load_handle_edges(text, accounts, fresh_output_dir(spark, "resolve_handle_edges"))

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system and without a slash at the end."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

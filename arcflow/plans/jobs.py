@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from arcflow.functions.ids import EDGE_JOB_CAP, TRIANGLE_JOB_CAP, TWO_HOP_JOB_CAP
 from arcflow.operators.edges import cap_edges, count_edges
 from arcflow.operators.paths import count_two_hop, open_paths, two_hop_paths
-from arcflow.operators.triangles import count_closed_paths, count_triangles
+from arcflow.operators.triangles import count_closed_paths, count_triangles, count_triangles_by
 from arcflow.plans import fs
-from arcflow.sources.edge_text import ingest_edge_lines, ingest_text_edges, text_edges, typed_edges
+from arcflow.sources.edge_text import ingest_edge_lines, ingest_text_edges, quarantine, text_edges, typed_edges
 from arcflow.sources.paths_text import read_paths, write_labelled_paths, write_paths
 
 log = logging.getLogger(__name__)
@@ -131,3 +132,26 @@ def exact_triangle_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
     """Distinct directed triangles of the whole parsed graph."""
     _require_new(spark, out_dir)
     return count_triangles(ingest_graph(spark, lines, out_dir))
+
+
+def triangles_by_folder(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Per input folder its edge tokens, malformed tokens and distinct directed triangles.
+
+    A folder is what comes before the last slash of a line's ``file``.  Each is a graph
+    of its own; all are parsed, quarantined and counted in one run.
+    """
+    _require_new(spark, out_dir)
+    folder = F.regexp_extract("file", "(?s)^(.*)/", 1)
+    ingest_edge_lines(lines, f"{out_dir}/tokens")
+    edges = typed_edges(spark, f"{out_dir}/tokens").select(folder.alias("folder"), "src", "dst")
+    bad = quarantine(spark, f"{out_dir}/tokens").select(folder.alias("folder"))
+    count = F.lit(1).cast("bigint")
+    none = F.lit(0).cast("bigint")
+    parts = [
+        lines.select(folder.alias("folder")).distinct().select("folder", none.alias("edges"), none.alias("bad_tokens"), none.alias("triangles")),
+        edges.select("folder", count.alias("edges"), none.alias("bad_tokens"), none.alias("triangles")),
+        bad.select("folder", none.alias("edges"), count.alias("bad_tokens"), none.alias("triangles")),
+        count_triangles_by(edges, ["folder"]).select("folder", none.alias("edges"), none.alias("bad_tokens"), "triangles"),
+    ]
+    measures = [F.sum(c).alias(c) for c in ("edges", "bad_tokens", "triangles")]
+    return reduce(DataFrame.unionByName, parts).groupBy("folder").agg(*measures)

@@ -12,7 +12,7 @@ PAIRS = sorted(
     for name in dir(catalog)
     if name.endswith("_SQL") and hasattr(catalog, name[: -len("_SQL")].lower())
 )
-TABLES = ("follow_edges", "edge_lines", "cap_values")
+TABLES = ("follow_edges", "edge_lines", "cap_values", "accounts", "handle_lines")
 
 
 def _norm(v):
@@ -37,10 +37,14 @@ def _empty_tables(folder):
                   "crawled_at": pa.array([], pa.timestamp("us", tz="UTC"))}),
         f"{folder}/follow_edges.parquet",
     )
+    for name in ("edge_lines", "handle_lines"):
+        pq.write_table(
+            pa.table({"line_id": pa.array([], pa.int64()), "file": pa.array([], pa.string()),
+                      "line_no": pa.array([], pa.int64()), "line": pa.array([], pa.string())}),
+            f"{folder}/{name}.parquet",
+        )
     pq.write_table(
-        pa.table({"line_id": pa.array([], pa.int64()), "file": pa.array([], pa.string()),
-                  "line_no": pa.array([], pa.int64()), "line": pa.array([], pa.string())}),
-        f"{folder}/edge_lines.parquet",
+        pa.table({"account_id": pa.array([], pa.int64()), "handle": pa.array([], pa.string())}), f"{folder}/accounts.parquet"
     )
     pq.write_table(
         pa.table({"cap": pa.array([0, 30000, 2**63 - 1], pa.int64()), "note": ["none", "mid", "all"]}),
