@@ -736,3 +736,14 @@ def resolve_handle_edges(spark, tables_dir):
     text = lines(spark, tables_dir).unionByName(X.load_edge_lines(spark, table_path(tables_dir, "handle_lines")))
     accounts = spark.read.schema("account_id bigint, handle string").parquet(table_path(tables_dir, "accounts"))
     return H.load_handle_edges(text, accounts, fresh_output_dir(spark, "resolve_handle_edges"))
+
+
+MERGE_CRAWLS_SQL = f"""
+SELECT src, dst, count(*) FILTER (WHERE typed) AS typed_rows, count(*) FILTER (WHERE NOT typed) AS text_tokens
+FROM (SELECT src, dst, true AS typed FROM {G_SQL} UNION ALL SELECT src, dst, false FROM {VALID_EDGES_SQL})
+WHERE src <> dst GROUP BY src, dst"""
+
+
+def merge_crawls(spark, tables_dir):
+    """Both crawls as one simple graph, with what each of them missed."""
+    return J.merge_crawls(spark, graph(spark, tables_dir), lines(spark, tables_dir), fresh_output_dir(spark, "merge_crawls"))

@@ -155,3 +155,20 @@ def triangles_by_folder(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     ]
     measures = [F.sum(c).alias(c) for c in ("edges", "bad_tokens", "triangles")]
     return reduce(DataFrame.unionByName, parts).groupBy("folder").agg(*measures)
+
+
+def merge_crawls(spark: SparkSession, typed: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """One simple graph from a typed crawl and a raw text crawl over the same ids.
+
+    Writes and returns ``<out_dir>/merged``: a row per distinct edge without self-loops,
+    with the number of ``typed_rows`` and ``text_tokens`` that have it, so that 0 shows
+    what a crawl missed.  Malformed tokens stay in the quarantine of ``<out_dir>/tokens``.
+    """
+    _require_new(spark, out_dir)
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = typed.select("src", "dst", one.alias("typed_rows"), none.alias("text_tokens")).unionByName(
+        ingest_graph(spark, lines, out_dir).select("src", "dst", none.alias("typed_rows"), one.alias("text_tokens"))
+    )
+    counts = [F.sum(c).alias(c) for c in ("typed_rows", "text_tokens")]
+    both.where("src <> dst").groupBy("src", "dst").agg(*counts).write.parquet(f"{out_dir}/merged")
+    return spark.read.schema("src bigint, dst bigint, typed_rows bigint, text_tokens bigint").parquet(f"{out_dir}/merged")

@@ -1,6 +1,7 @@
 """Whole jobs: output folders, restarts, exactly-once loading, streams."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from arcflow.plans import jobs as J
 from arcflow.sources import edge_text as X
 from arcflow.sources import incremental as I
+from arcflow.operators import triangles as T
+from arcflow.streaming import closure
 from arcflow.streaming import jobs as SJ
 
 LINES = ["1,2 2,3", "3,1", "", "bad", "2,1 1,3 3,2", "3,1", "40000,1"]
@@ -65,6 +68,13 @@ def test_exact_two_hop_job_keeps_ids_as_text(spark, scratch):
     ]
 
 
+def test_merged_crawls_show_what_each_missed(spark, scratch):
+    typed = spark.createDataFrame([(1, 2), (1, 2), (3, 3), (4, 5)], "src bigint, dst bigint")
+    merged = J.merge_crawls(spark, typed, lines_df(spark, ["1,2 6,7 6,7", "bad 3,3"]), f"{scratch}/m")
+    assert sorted(map(tuple, merged.collect())) == [(1, 2, 2, 1), (4, 5, 1, 0), (6, 7, 0, 2)]
+    assert [r["token"] for r in X.quarantine(spark, f"{scratch}/m/tokens").collect()] == ["bad"]
+
+
 def test_append_loads_each_file_once(spark, scratch):
     a = lines_df(spark, ["1,2", "x"], file="a.txt")
     b = lines_df(spark, ["3,4 5,6"], file="b.txt")
@@ -99,12 +109,12 @@ def test_streams_resume_without_double_counting(spark, scratch, monkeypatch, com
             SJ.start_edge_count(rows, f"{scratch}/cnt", f"{scratch}/c1", cap=3, available_now=True),
             SJ.start_degrees(rows, f"{scratch}/deg", f"{scratch}/c2", available_now=True),
             SJ.start_two_hop_count(rows, f"{scratch}/th", f"{scratch}/c3", available_now=True),
-            SJ.start_triangle_count(rows, f"{scratch}/tr", f"{scratch}/c4", available_now=True),
+            closure.start_closure(rows, f"{scratch}/tr", f"{scratch}/c4", available_now=True),
         ):
             q.awaitTermination()
 
     run()
-    assert SJ.latest_total(spark, f"{scratch}/tr/total").first()[0] == 1
+    assert closure.latest_figures(spark, f"{scratch}/tr").first()["triangles"] == 1
     run()  # nothing new arrived: nothing changes
     _land(spark, waves[2], landing)
     run()
@@ -117,7 +127,7 @@ def test_streams_resume_without_double_counting(spark, scratch, monkeypatch, com
         out_.setdefault(s, []).append(d)
     two_hop = sum(len(out_.get(y, [])) for _, y in all_rows)
     assert SJ.latest_total(spark, f"{scratch}/th/total").first()[0] == two_hop
-    assert SJ.latest_total(spark, f"{scratch}/tr/total").first()[0] == 2
+    assert closure.latest_figures(spark, f"{scratch}/tr").first()["triangles"] == 2
 
 
 def test_stream_ingest(spark, scratch):
@@ -136,13 +146,11 @@ def test_replayed_and_interrupted_batches_count_once(spark, scratch):
     def rows(pairs):
         return spark.createDataFrame(pairs, "src bigint, dst bigint")
 
-    tri, hop = f"{scratch}/tri", f"{scratch}/hop"
+    hop = f"{scratch}/hop"
     batches = [[(1, 2), (2, 3)], [(3, 1), (2, 1)], [(1, 3), (3, 2), (1, 2)]]
     seen = []
     for bid, b in enumerate(batches):
         seen += b
-        SJ.apply_triangle_batch(rows(b), bid, tri)
-        SJ.apply_triangle_batch(rows(b), bid, tri)  # the same batch replayed
         changed = SJ._degree_updates(rows(seen)).join(
             SJ._degree_updates(rows(b)).select("vertex"), "vertex", "left_semi"
         )
@@ -151,8 +159,40 @@ def test_replayed_and_interrupted_batches_count_once(spark, scratch):
             commit_batch(changed, f"{hop}/degrees", bid)
         SJ.apply_two_hop_batch(changed, bid, hop)
         SJ.apply_two_hop_batch(changed, bid, hop)
-    assert SJ.latest_total(spark, f"{tri}/total").first()[0] == 2
     out_ = {}
     for s, d in seen:
         out_.setdefault(s, []).append(d)
     assert SJ.latest_total(spark, f"{hop}/total").first()[0] == sum(len(out_.get(y, [])) for _, y in seen)
+
+
+def test_closed_fraction_after_every_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SJ, "COMPACT_EVERY", 3)
+    rng = random.Random(7)
+    rows = [(rng.randrange(14), rng.choice([0, 0, *range(14)])) for _ in range(150)] + [(3, None)]
+    state, seen = f"{scratch}/state", []
+    for bid in range(5):
+        batch = rows[bid * 30 : bid * 30 + 31]
+        seen += [r for r in batch if r[1] is not None]
+        df = spark.createDataFrame(batch, "src bigint, dst bigint")
+        if bid == 2:
+            # Stopped after the edges committed, before the figures did.
+            monkeypatch.setattr(closure, "new_triangles", None)
+            with pytest.raises(TypeError):
+                closure.apply_batch(df, bid, state)
+            monkeypatch.undo()
+            monkeypatch.setattr(SJ, "COMPACT_EVERY", 3)
+        closure.apply_batch(df, bid, state)
+        closure.apply_batch(df, bid, state)  # the same batch replayed
+        expected = T.closed_fraction(spark.createDataFrame(seen, "src bigint, dst bigint")).first()
+        assert closure.latest_closed_fraction(spark, state).first() == expected
+
+
+def test_a_batch_reads_only_its_buckets(spark, scratch, monkeypatch):
+    first = spark.createDataFrame([(i, i + 1) for i in range(300)], "src bigint, dst bigint")
+    closure.apply_batch(first, 0, scratch)
+    read = []
+    paths = closure.new_open_paths
+    monkeypatch.setattr(closure, "new_open_paths", lambda seen, new: read.append(seen) or paths(seen, new))
+    closure.apply_batch(spark.createDataFrame([(2, 0)], "src bigint, dst bigint"), 1, scratch)
+    assert 0 < read[0].select("bucket").distinct().count() <= 2
+    assert closure.latest_figures(spark, scratch).first()["triangles"] == 1
