@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,9 @@ from arcflow.llm.scratch import materialised
 
 # How the vocabulary's byte-level tokeniser splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern above knows it.  Runs from this length on are cut out
+# first, because looking for their end takes the pattern too many steps.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Padding accepted where pieces are joined without cutting them, in tokens.
 SLACK = 8
 ROWS_PER_BUCKET = 200_000
@@ -38,8 +42,8 @@ def _byte_letters() -> dict[str, int]:
     return letters | {chr(256 + i): b for i, b in enumerate(x for x in range(256) if x not in plain)}
 
 
-@lru_cache(maxsize=2)
-def load_encoding(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_encoding(path: str, split: str = SPLIT) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a ``tokenizers`` JSON file.
 
     Its ids rise with the merges, so they serve as merge ranks; the tests compare
@@ -50,18 +54,29 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     letters = _byte_letters()
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in k): v for k, v in spec["model"]["vocab"].items() if k not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte-bpe", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a text, however long its runs of white space are."""
+    encoding, ids, at = load_encoding(path), [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The last space before other text belongs to that text.
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode(text[at : run.start()], allowed_special="all")
+        ids += load_encoding(path, "(?s).+").encode(text[run.start() : end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
 
 
 def _tokenise(docs: DataFrame, vocabulary: str, window: int, end_id: int) -> DataFrame:
     """Per document its token count, checksums of whole windows, and the ids left over."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
         for batch in batches:
             n, whole, tails = [], [], []
             for text in batch.column(1):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = token_ids(text.as_py() or "", vocabulary)
                 ids.append(end_id)
                 data = np.array(ids, "<u4").tobytes()
                 cut = len(ids) // window * window * 4

@@ -10,6 +10,7 @@ expressions; the trees become one too.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
+# Items, or characters, that are handled together in long texts.
+GROUP = 1024
 # Without one of these characters a text has no such match.
 NEEDS = {"email": "@", "phone": "+"}
 
@@ -55,22 +58,55 @@ def _no_spans() -> Column:
     return F.array().cast("array<struct<start:int,end:int,match:string>>")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once for all that happens inside."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _in_turn(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step(at, item)`` gives for each item, as one array.
+
+    ``step`` returns ``at``, handed on to the next item, and ``out``.  Results are put
+    together in two levels, so that long arrays are not copied for every item.
+    """
+    none = F.transform(F.slice(items, 1, 0), lambda item: step(start, item)["out"])
+
+    def one(acc: Column, item: Column) -> Column:
+        done = step(acc["at"], item)
+        return F.struct(done["at"].alias("at"), F.concat(acc["outs"], F.array(done["out"])).alias("outs"))
+
+    def many(acc: Column, first: Column) -> Column:
+        group = F.aggregate(F.slice(items, first, GROUP), F.struct(acc["at"].alias("at"), none.alias("outs")), one)
+        return F.struct(group["at"].alias("at"), F.concat(acc["outs"], F.array(group["outs"])).alias("outs"))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(GROUP))
+    empty = F.struct(start.alias("at"), F.slice(F.array(none), 1, 0).alias("outs"))
+    return F.aggregate(firsts, empty, many, lambda acc: F.flatten(acc["outs"]))
+
+
+def _chunks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{GROUP}}}"), F.lit(0))
+
+
+def _part(chunks: Column, start: Column, length: Column) -> Column:
+    """Characters of a text, found without counting from its beginning."""
+    first = F.floor(start / GROUP).cast("int")
+    last = F.floor((start + length) / GROUP).cast("int")
+    return F.substring(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start - first * GROUP + 1, length)
+
+
 def _located(text: Column, pattern: str) -> Column:
     """All matches as ``start, end, match`` in characters, leftmost and not overlapping."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The pieces between matches give their places.
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
+    # The pieces between matches give their places; there is one more of them.
+    pairs = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match")), lambda p: p["match"].isNotNull())
 
-    def step(acc: Column, p: Column) -> Column:
-        start = acc["at"] + F.length(p["gap"])
+    def step(at: Column, p: Column) -> Column:
+        start = at + F.length(p["gap"])
         end = start + F.length(p["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), p["match"].alias("match"))
-        return F.when(p["match"].isNull(), acc).otherwise(
-            F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-        )
+        return F.struct(end.alias("at"), F.struct(start.alias("start"), end.alias("end"), p["match"].alias("match")).alias("out"))
 
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), _no_spans().alias("spans")), step, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(_no_spans())
+    return F.when(text.rlike(pattern), _with(pairs, lambda p: _in_turn(p, F.lit(0), step))).otherwise(_no_spans())
 
 
 def _luhn(digits: Column) -> Column:
@@ -117,12 +153,13 @@ def _count_of(kind: str) -> Column:
 def propose(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``base``, the spans of fixed format, and ``proposals``, possible secrets."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    def judged(s: Column) -> Column:
-        before = F.substring(text, F.greatest(F.lit(1), s["start"] - 15), F.least(F.lit(16), s["start"]))
+    def judged(s: Column, chunks: Column) -> Column:
+        before = _part(chunks, F.greatest(F.lit(0), s["start"] - 16), F.least(F.lit(16), s["start"]))
         bits = [test(s["match"], before).cast("int").alias(name) for name, test in FEATURES.items()]
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), _certain(s["match"], before).alias("known"), *bits)
 
-    offers = F.concat(*(F.transform(_located(text, p), judged) for p in PROPOSALS))
+    found = F.concat(*(_located(text, p) for p in PROPOSALS))
+    offers = _with(_chunks(text), lambda chunks: F.transform(found, lambda s: judged(s, chunks)))
     return docs.withColumn("base", F.concat(*(_fixed_format(text, kind) for kind in PATTERNS))).withColumn("proposals", offers)
 
 
@@ -225,11 +262,15 @@ def redact(docs: DataFrame) -> DataFrame:
         F.transform(personal_spans(found, fit(found)), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"])
-        out = F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], gap, F.lit("["), s["kind"], F.lit("]")))
-        return F.struct(out.alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))
 
-    rest = lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text")))
-    clean = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, rest)
+    def cleaned(chunks: Column, spans: Column) -> Column:
+        def step(at: Column, s: Column) -> Column:
+            kept = F.concat(_part(chunks, at, s["start"] - at), F.lit("["), s["kind"], F.lit("]"))
+            out = F.when(s["start"] < at, F.lit("")).otherwise(kept)
+            return F.struct(F.greatest(at, s["end"]).alias("at"), out.alias("out"))
+
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(_in_turn(spans, F.lit(0), step), ""), _part(chunks, last, F.length("text") - last))
+
+    clean = _with(spans, lambda spans: _with(_chunks(F.col("text")), lambda chunks: cleaned(chunks, spans)))
     return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
