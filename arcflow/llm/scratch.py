@@ -1,19 +1,5 @@
 """Tables that cut lineage: written once to the shared folder and read back."""
 
-from __future__ import annotations
+from arcflow.session import materialised
 
-from pyspark.sql import DataFrame
-
-from arcflow.session import fresh_output_dir
-
-
-def materialised(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below ``spark.checkpoint.dir`` and return it as a fresh scan.
-
-    The copy survives lost executors and lets several consumers share one
-    computation; columns that a consumer does not use are not read.
-    """
-    spark = df.sparkSession
-    path = fresh_output_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["materialised"]
