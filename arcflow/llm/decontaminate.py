@@ -135,7 +135,7 @@ def _hits(docs: DataFrame, index: PassageIndex) -> DataFrame:
 def _covered(spans: str):
     """Words covered by ranges that may overlap."""
     start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("upto"))
-    step = lambda acc, s: F.struct(
+    step = lambda acc, s: F.struct(
         (acc["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], acc["upto"]))).alias("n"),
         F.greatest(acc["upto"], s["end"]).alias("upto"),
     )

@@ -77,7 +77,7 @@ class ByteTagger:
     @classmethod
     def start(cls, languages: list[str], units: int, seed: int = 3) -> ByteTagger:
         draw = np.random.default_rng(seed)
-        shape = lambda *s: draw.normal(0, 0.3, s).astype(np.float32)
+        shape = lambda *s: draw.normal(0, 0.3, s).astype(np.float32)
         return cls(
             languages,
             [shape(256, 3 * units) for _ in "fb"],

@@ -176,7 +176,7 @@ def _shared_keys(signed: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _both_sides(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """``pairs (a, b)`` with the value of ``name`` for either end."""
-    side = lambda c: values.select(F.col("id").alias(c), F.col(name).alias(f"{name}_{c}"))
+    side = lambda c: values.select(F.col("id").alias(c), F.col(name).alias(f"{name}_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b")
 
 

@@ -98,8 +98,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256)
         F.count("*"), F.count_if("asks"), F.coalesce(F.max(F.size("v")), F.lit(0))
     ).first()
     left, right = asking // QUERIES_PER_BLOCK + 1, n // CANDIDATES_PER_BLOCK + 1
-    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     asked = rows.where("asks").groupBy("id").agg(F.min("v").alias("v"))
     queries = asked.select("id", "v", block(left).alias("q"), every(right).alias("c"))
     candidates = rows.select("id", "v", block(right).alias("c"), every(left).alias("q"))
