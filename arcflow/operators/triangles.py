@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.operators.edges import pair_multiplicities, self_loops
 from arcflow.operators.joins import cell_of, join_on_middle, replicate_to_cells, sampled_join_on_middle, vertex_groups
+from arcflow.session import materialised
 
 
 def oriented_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -210,6 +211,23 @@ def list_triangles(edges: DataFrame) -> DataFrame:
     )
 
 
+def triangle_growth(dated: DataFrame) -> DataFrame:
+    """``day, new_edges, new_triangles`` of ``dated (src, dst, day)``, one row per edge sighting.
+
+    An edge is new on its first day, and a directed triangle on the day that brings
+    its last edge.  Edges without any day, and triangles with such an edge, are
+    counted in the row whose day is null.
+    """
+    days = materialised(dated.where("src <> dst").groupBy("src", "dst").agg(F.min("day").alias("day")), "edge-days")
+    found = list_triangles(days)
+    for p, q in ("ab", "bc", "ca"):
+        found = found.join(days.toDF(p, q, f"day_{p}"), [p, q])
+    undated = F.col("day_a").isNull() | F.col("day_b").isNull() | F.col("day_c").isNull()
+    complete = F.when(~undated, F.greatest("day_a", "day_b", "day_c"))
+    events = days.select("day", F.lit(1).alias("e"), F.lit(0).alias("t")).union(found.select(complete, F.lit(0), F.lit(1)))
+    return events.groupBy("day").agg(F.sum("e").alias("new_edges"), F.sum("t").alias("new_triangles"))
+
+
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """Distinct directed triangles each vertex belongs to (vertices in none absent)."""
     units = triangle_units(edges).where(_cycle_a() | _cycle_b())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from arcflow.functions.ids import EDGE_JOB_CAP, TRIANGLE_JOB_CAP, TWO_HOP_JOB_CAP
 from arcflow.operators import accounts as A
 from arcflow.operators import caps as C
+from arcflow.operators import chance as R
 from arcflow.operators import components as G
 from arcflow.operators import edges as E
 from arcflow.operators import paths as P
@@ -453,6 +454,30 @@ def follow_suggestions(spark, tables_dir):
     return A.follow_suggestions(graph(spark, tables_dir))
 
 
+def amplified_audience(spark, tables_dir):
+    """How many accounts a post of each account reaches when all followers pass it on."""
+    return A.amplified_audience(graph(spark, tables_dir))
+
+
+def triangles_by_chance(spark, tables_dir):
+    """Directed triangles, and how many a random graph with the same degrees would have."""
+    return R.triangles_by_chance(graph(spark, tables_dir))
+
+
+TRIANGLE_GROWTH_SQL = """
+WITH d AS (SELECT src, dst, CAST(min(crawled_at) AT TIME ZONE 'UTC' AS DATE) AS day FROM follow_edges
+           WHERE dst IS NOT NULL AND src <> dst GROUP BY src, dst),
+t AS (SELECT CASE WHEN x.day IS NOT NULL AND y.day IS NOT NULL AND z.day IS NOT NULL THEN greatest(x.day, y.day, z.day) END AS day
+      FROM d x JOIN d y ON x.dst = y.src JOIN d z ON y.dst = z.src AND z.dst = x.src WHERE x.src < x.dst AND x.src < y.dst)
+SELECT day, sum(e)::BIGINT AS new_edges, sum(t)::BIGINT AS new_triangles
+FROM (SELECT day, 1 AS e, 0 AS t FROM d UNION ALL SELECT day, 0, 1 FROM t) GROUP BY day"""
+
+
+def triangle_growth(spark, tables_dir):
+    """Follow edges first seen on each crawl day, and the directed triangles they complete."""
+    return T.triangle_growth(TB.load_dated_edges(spark, table_path(tables_dir, "follow_edges")))
+
+
 # ---------------------------------------------------------------------------
 # Caps and sizing
 
@@ -747,3 +772,13 @@ WHERE src <> dst GROUP BY src, dst"""
 def merge_crawls(spark, tables_dir):
     """Both crawls as one simple graph, with what each of them missed."""
     return J.merge_crawls(spark, graph(spark, tables_dir), lines(spark, tables_dir), fresh_output_dir(spark, "merge_crawls"))
+
+
+RENUMBER_ACCOUNTS_SQL = f"""
+WITH n AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS number FROM (SELECT src AS id FROM {G_SQL} UNION SELECT dst FROM {G_SQL}))
+SELECT a.number AS src, b.number AS dst FROM {G_SQL} g JOIN n a ON g.src = a.id JOIN n b ON g.dst = b.id"""
+
+
+def renumber_accounts(spark, tables_dir):
+    """The graph as edge text with small consecutive ids, for jobs limited to 32-bit ids."""
+    return J.renumber_accounts(spark, graph(spark, tables_dir), fresh_output_dir(spark, "renumber_accounts"))

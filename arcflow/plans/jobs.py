@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.functions.ids import EDGE_JOB_CAP, TRIANGLE_JOB_CAP, TWO_HOP_JOB_CAP
+from arcflow.operators.accounts import number_accounts
 from arcflow.operators.edges import cap_edges, count_edges
 from arcflow.operators.paths import count_two_hop, open_paths, two_hop_paths
 from arcflow.operators.triangles import count_closed_paths, count_triangles, count_triangles_by
@@ -172,3 +173,18 @@ def merge_crawls(spark: SparkSession, typed: DataFrame, lines: DataFrame, out_di
     counts = [F.sum(c).alias(c) for c in ("typed_rows", "text_tokens")]
     both.where("src <> dst").groupBy("src", "dst").agg(*counts).write.parquet(f"{out_dir}/merged")
     return spark.read.schema("src bigint, dst bigint, typed_rows bigint, text_tokens bigint").parquet(f"{out_dir}/merged")
+
+
+def renumber_accounts(spark: SparkSession, edges: DataFrame, out_dir: str) -> DataFrame:
+    """Write the graph as edge text in which accounts have consecutive numbers from 0.
+
+    Writes ``<out_dir>/accounts``, a table ``account_id, number`` in the order of ids, and
+    ``<out_dir>/edges.csv``, a folder of headerless ``src,dst`` lines with a line for every
+    row of ``edges``.  Returns the lines read back, as ``src, dst``.
+    """
+    _require_new(spark, out_dir)
+    number_accounts(edges).withColumnRenamed("vertex", "account_id").write.parquet(f"{out_dir}/accounts")
+    numbers = spark.read.schema("account_id bigint, number bigint").parquet(f"{out_dir}/accounts")
+    renumbered = edges.join(numbers.toDF("src", "s"), "src").join(numbers.toDF("dst", "d"), "dst")
+    renumbered.select(F.concat_ws(",", "s", "d").alias("value")).write.text(f"{out_dir}/edges.csv")
+    return spark.read.schema("src bigint, dst bigint").csv(f"{out_dir}/edges.csv")

@@ -31,6 +31,13 @@ def load_follow_edges(spark: SparkSession, path: str) -> DataFrame:
     return edges_from(spark.read.schema(EDGE_TABLE_SCHEMA).parquet(path))
 
 
+def load_dated_edges(spark: SparkSession, path: str) -> DataFrame:
+    """``src, dst, day``: every edge row with both ends and the UTC day it was seen, if known."""
+    rows = spark.read.schema("src bigint, dst bigint, crawled_at timestamp").parquet(path).where("dst IS NOT NULL")
+    micros, day = F.unix_micros("crawled_at"), 86_400_000_000
+    return rows.select("src", "dst", F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / day).cast("int")).alias("day"))
+
+
 def load_caps(spark: SparkSession, path: str) -> DataFrame:
     """Distinct candidate caps."""
     return spark.read.schema(CAP_TABLE_SCHEMA).parquet(path).where(F.col("cap").isNotNull()).distinct()
