@@ -255,14 +255,14 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every personal span of ``text`` replaced by its kind in brackets.
 
     Of overlapping spans the first names the replacement and all are covered.
-    A null text stays null.
+    A null text stays null.  Other columns stay as they are, whatever their names.
     """
-    found = materialised(propose(docs), "proposed")
+    names = [c if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)]
+    found = materialised(propose(docs.toDF(*names)), "proposed")
     spans = F.array_sort(
         F.transform(personal_spans(found, fit(found)), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
 
-
     def cleaned(chunks: Column, spans: Column) -> Column:
         def step(at: Column, s: Column) -> Column:
             kept = F.concat(_part(chunks, at, s["start"] - at), F.lit("["), s["kind"], F.lit("]"))
@@ -273,4 +273,4 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.concat(F.array_join(_in_turn(spans, F.lit(0), step), ""), _part(chunks, last, F.length("text") - last))
 
     clean = _with(spans, lambda spans: _with(_chunks(F.col("text")), lambda chunks: cleaned(chunks, spans)))
-    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).select(*names).toDF(*docs.columns)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.llm.scratch import materialised
@@ -172,18 +172,26 @@ def fit(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Scorer:
     return train(x, np.array([chosen[r["key"]] for r in rows]))
 
 
-def grade(docs: DataFrame, scorer: Scorer, least: float = 0.5) -> DataFrame:
-    """``docs`` with ``quality``, from 0 to 1, and ``accepted``, whether it reaches ``least``.
-
-    A null or empty text has quality 0.  Rows, also repeated ones, and their
-    other columns stay as they are.
-    """
+def _quality(docs: DataFrame, scorer: Scorer) -> Column:
+    """The score of each text, from 0 to 1; 0 if it is null or empty."""
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     @F.pandas_udf("double")
     def quality(texts):
         return texts.map(lambda t: shared.value.score(features(t)) if t else 0.0)
 
-    return docs.withColumn("quality", quality(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))).withColumn(
-        "accepted", F.col("quality") >= least
-    )
+    return quality(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
+
+
+def grade(docs: DataFrame, scorer: Scorer, least: float = 0.5) -> DataFrame:
+    """``docs`` with ``quality``, from 0 to 1, and ``accepted``, whether it reaches ``least``.
+
+    A null or empty text has quality 0.  Rows, also repeated ones, and their other
+    columns stay as they are, but columns of these two names are replaced.
+    """
+    return docs.withColumn("quality", _quality(docs, scorer)).withColumn("accepted", F.col("quality") >= least)
+
+
+def keep_good(docs: DataFrame, scorer: Scorer, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text reaches ``least``, with all their columns as they are."""
+    return docs.where(_quality(docs, scorer) >= least)

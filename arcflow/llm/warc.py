@@ -1,6 +1,7 @@
 """Web archives: a deterministic sharded WARC writer and its reader.
 
-Records are range-sorted by page id, so equal input gives equal shards.  A task
+Records are range-sorted by page id.  The limits of the ranges depend on the ids and
+sizes alone, so equal input gives equal shards.  A task
 writes each file under a temporary name, moves it to its final name when it is
 complete, and reports it; the manifest of all reports is committed by Spark, and
 readers open only the files it names.  A task that runs again writes the same
@@ -15,17 +16,21 @@ import hashlib
 import re
 import uuid
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.llm.scratch import materialised
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Pages per shard that set its limits.
+SAMPLES = 50
 MANIFEST = "shard int, name string, bytes bigint, records bigint"
 
 
@@ -45,14 +50,14 @@ def _header_value(text: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m.group()):02X}", text or "")
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(record_id: str, url: str | None, payload: bytes, digest: bytes, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     block = http if revisit else http + payload
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Record-ID: <urn:page:{record_id}>",
         f"WARC-Target-URI: {_header_value(url)}",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{_base32(digest)}",
@@ -61,17 +66,17 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: bytes,
         f"Content-Length: {len(block)}",
     ]
     if revisit:
-        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}:{_base32(digest)}>"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 class _Shard:
-    """The files of one task; a new one begins when the open one is large enough."""
+    """The files of one shard; a new one begins when the open one is large enough."""
 
-    def __init__(self, folder: str, number: int, roll_bytes: int):
+    def __init__(self, folder: str, number: int, roll_bytes: int, done: list[tuple]):
         self.fs, self.folder = _filesystem(folder)
         self.number, self.roll_bytes, self.files = number, roll_bytes, 0
-        self.out, self.done = None, []
+        self.out, self.done = None, done
 
     def write(self, data: bytes) -> None:
         if self.out is None:
@@ -92,8 +97,29 @@ class _Shard:
             self.files, self.out = self.files + 1, None
 
 
+def _shard_limits(known: DataFrame, shards: int) -> np.ndarray:
+    """Page ids that begin the second and all later shards, of about equal size.
+
+    They come from about ``SAMPLES`` pages a shard, chosen by a hash of the id.
+    """
+    pages = known.where("page_id IS NOT NULL")
+    share = min(1.0, SAMPLES * shards / max(1, pages.count()))
+    chosen = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = sorted((r["page_id"], r["n"]) for r in chosen.select("page_id", "n").collect())
+    ids, sizes = np.array(rows, np.int64).reshape(-1, 2).T
+    # Headers count too, so pages without payload are spread as well.
+    upto = np.cumsum(sizes + 500)
+    steps = np.arange(1, shards) * (upto[-1] / shards) if len(upto) else []
+    return np.unique(ids[np.searchsorted(upto, steps)])
+
+
 def write_warc(
-    pages: DataFrame, folder: str, roll_bytes: int = 256 << 20, date: str = "2024-01-01T00:00:00Z", level: int = 4
+    pages: DataFrame,
+    folder: str,
+    roll_bytes: int = 256 << 20,
+    date: str = "2024-01-01T00:00:00Z",
+    level: int = 4,
+    least_shards: int = 64,
 ) -> DataFrame:
     """Write ``pages (page_id, url, html)`` as WARC files below ``folder``.
 
@@ -104,7 +130,8 @@ def write_warc(
 
     A null html is an empty payload.  A page without an id is always a response,
     a repeated id with an equal payload a revisit of itself.  Further columns are
-    not read; an empty table gives an empty manifest.
+    not read; an empty table gives an empty manifest.  There are at least
+    ``least_shards`` shards, and one for each ``roll_bytes`` of html.
     """
     spark = pages.sparkSession
     pages = pages.select(
@@ -123,34 +150,55 @@ def write_warc(
         "page_id", F.lit(0).alias("kind"), F.col("digest").alias("url"), F.lit(None).cast("binary").alias("payload"), "first"
     ).union(pages.select("page_id", F.lit(1), "url", "payload", F.lit(None).cast("bigint")))
     total = known.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shards = max(total // roll_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = int(max(total // roll_bytes + 1, least_shards))
+    limits = spark.sparkContext.broadcast(_shard_limits(known, shards))
     target = folder.rstrip("/")
 
+    @F.pandas_udf("int")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(limits.value, ids.to_numpy(), side="right").astype(np.int32))
+
+    anywhere = F.pmod(F.xxhash64("url", "payload"), F.lit(shards)).cast("int")
+    shard_of = F.when(F.col("page_id").isNull(), anywhere).otherwise(range_of(F.coalesce("page_id", F.lit(0))))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = _Shard(target, TaskContext.get().partitionId(), roll_bytes)
-        page, notes = None, {}
+        shard, done = None, []
         for batch in batches:
-            for page_id, kind, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for number, page_id, kind, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if shard is None or number != shard.number:
+                    if shard is not None:
+                        shard.close()
+                    shard = _Shard(target, number, roll_bytes, done)
+                    page, notes, times = None, {}, Counter()
                 if page_id != page:
-                    page, notes = page_id, {}
+                    page, notes, times = page_id, {}, Counter()
                 if kind == 0:
                     notes[bytes.fromhex(url)] = refers_to
                     continue
                 digest = hashlib.sha1(payload).digest()
-                data = _record(page_id, url, payload, digest, notes.get(digest), date)
+                # Pages without an id, and repeated ones, are told apart by their number.
+                record_id = f"{'' if page_id is None else page_id}:{_base32(digest)}"
+                if page_id is None:
+                    record_id += f":{number}"
+                if times[digest]:
+                    record_id += f":{times[digest]}"
+                times[digest] += 1
+                data = _record(record_id, url, payload, digest, notes.get(digest), date)
                 if page_id is not None:
                     notes.setdefault(digest, page_id)
                 packer = zlib.compressobj(level, zlib.DEFLATED, 31)
                 shard.write(packer.compress(data) + packer.flush())
-        shard.close()
-        columns = zip(*shard.done, strict=True) if shard.done else [[]] * 4
+        if shard is not None:
+            shard.close()
+        columns = zip(*done, strict=True) if done else [[]] * 4
         kinds = (pa.int32(), pa.string(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=["shard", "name", "bytes", "records"]
         )
 
     _make_folder(spark, target)
-    ordered = rows.repartitionByRange(int(shards), "page_id").sortWithinPartitions("page_id", "kind", "url")
+    placed = rows.select(shard_of.alias("shard"), "*")
+    ordered = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "kind", "url", "payload")
     manifest = f"{target}/manifest"
     ordered.mapInArrow(run, MANIFEST).write.parquet(manifest)
     return spark.read.schema(MANIFEST).parquet(manifest)
@@ -171,7 +219,7 @@ def _headers(lines) -> dict[str, str]:
 
 
 def _page_of(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
+    number = (urn or "").removeprefix("<urn:page:").removesuffix(">").split(":")[0]
     return int(number) if number else None
 
 

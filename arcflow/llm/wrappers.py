@@ -52,6 +52,8 @@ CLOSES = {
 }
 # Text is template if at least so many different pages of a host show it in one slot.
 SEVERAL_PAGES = 3
+# Log2 of the registers of a page count.  Up to eight pages are listed, so few are counted exactly.
+PAGE_SKETCH = 4
 # Ends the labels of elements whose names hint at furniture.
 HINT = "*"
 # So many trees are aligned in one go, and a wrapper grows no larger than so many nodes.
@@ -266,7 +268,7 @@ def slots_of(wrapper: _Nodes, tree: _Nodes) -> list[tuple[int, bool, bool]]:
     """Each tree node's slot, whether it lies in the article, and in an element named like furniture.
 
     A node that the wrapper has no room for shares its slot with those of the same
-    label below the same slot.
+    label below the same slot.  Such slots have negative numbers.
     """
     out = [(0, False, False)] * len(tree.labels)
     partner = align(wrapper, tree)
@@ -276,7 +278,7 @@ def slots_of(wrapper: _Nodes, tree: _Nodes) -> list[tuple[int, bool, bool]]:
         for k in kids:
             label = tree.labels[k]
             hint = hinted or label.endswith(HINT)
-            place = partner[k] if partner[k] >= 0 else xxhash.xxh3_64_intdigest(f"{slot} {label}") >> 1
+            place = partner[k] if partner[k] >= 0 else -1 - (xxhash.xxh3_64_intdigest(f"{slot} {label}") >> 1)
             out[k] = place, marked or (not hint and label.split(".")[0] in LANDMARKS), hint
     return out
 
@@ -340,24 +342,27 @@ def _placed(trees: DataFrame) -> DataFrame:
 def _content_places(parsed: DataFrame) -> DataFrame:
     """``(host, tree_id, kept)``: for each distinct tree of a host the places that hold content.
 
-    Where a page marks its article, all places in it are content.  Elsewhere
-    those are whose slot is no template, or all of them if the page has nothing
-    else.  Of these, places in elements named like furniture are left out unless
-    the page has no others.
+    Those are the places whose slot is no template, or all of them if the page has
+    nothing else.  Where a page marks its article, only places in it count.  Of these,
+    places in elements named like furniture are left out unless the page has no others.
+
+    A slot is template if several different pages show one and the same text there.
+    In slots that the wrapper has no room for, that is judged for each text.
     """
     trees = materialised(parsed.select("host", "tree_id", "tree").distinct(), "page-trees")
     seen = (
         parsed.select("host", "tree_id", "page", F.explode("slots").alias("s"))
         .groupBy("host", "tree_id", F.col("s.place").alias("place"))
-        .agg(F.min("s.hash").alias("low"), F.max("s.hash").alias("high"), F.bit_or("page").alias("pages"))
+        .agg(F.min("s.hash").alias("low"), F.max("s.hash").alias("high"), F.hll_sketch_agg("page", PAGE_SKETCH).alias("pages"))
     )
-    located = materialised(seen.join(_placed(trees), ["host", "tree_id", "place"]), "page-slots")
+    shared = F.when(F.col("slot") < 0, F.col("low")).otherwise(F.lit(0)).alias("shared")
+    located = materialised(seen.join(_placed(trees), ["host", "tree_id", "place"]).select("*", shared), "page-slots")
     # Written out, so that the join with it can split a host with most pages.
     template = materialised(
-        located.groupBy("host", "slot")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.bit_or("pages").alias("pages"))
-        .where((F.col("low") == F.col("high")) & (F.bit_count("pages") >= SEVERAL_PAGES))
-        .select("host", "slot", F.lit(True).alias("template")),
+        located.groupBy("host", "slot", "shared")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.hll_union_agg("pages").alias("pages"))
+        .where((F.col("low") == F.col("high")) & (F.hll_sketch_estimate("pages") >= SEVERAL_PAGES))
+        .select("host", "slot", "shared", F.lit(True).alias("template")),
         "template-slots",
     )
     judged = F.struct("place", "marked", "hinted", F.coalesce("template", F.lit(False)).alias("template"))
@@ -367,12 +372,13 @@ def _content_places(parsed: DataFrame) -> DataFrame:
         return F.when(F.size(some) > 0, some).otherwise(otherwise)
 
     every = F.col("every")
-    content = unless_empty(every, lambda p: p["marked"], unless_empty(every, lambda p: ~p["template"], every))
+    article = unless_empty(every, lambda p: p["marked"], every)
     return materialised(
-        located.join(template, ["host", "slot"], "left")
+        located.join(template, ["host", "slot", "shared"], "left")
         .groupBy("host", "tree_id")
         .agg(F.collect_list(judged).alias("every"))
-        .select("host", "tree_id", content.alias("content"))
+        .select("host", "tree_id", article.alias("article"))
+        .select("host", "tree_id", unless_empty(F.col("article"), lambda p: ~p["template"], F.col("article")).alias("content"))
         .select("host", "tree_id", unless_empty(F.col("content"), lambda p: ~p["hinted"], F.col("content"))["place"].alias("kept")),
         "content-places",
     )
@@ -396,7 +402,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees, ids, texts, slots, bits = [], [], [], [], []
+            trees, ids, texts, slots, whole_pages = [], [], [], [], []
             for page in batch.column(3):
                 skeleton, blocks = parse_page(page.as_py())
                 trees.append(skeleton)
@@ -407,8 +413,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     hashes[p] = xxhash.xxh3_64_intdigest(t, hashes.get(p, 0))
                     whole = xxhash.xxh3_64_intdigest(t, whole)
                 slots.append([{"place": p, "hash": h >> 1} for p, h in hashes.items()])
-                # Copies of a page set the same bit.
-                bits.append(1 << whole % 63)
+                # Copies of a page count as one.
+                whole_pages.append(whole >> 1)
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[:3],
@@ -416,7 +422,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     pa.array(ids, pa.binary()),
                     pa.array(texts, pa.list_(block)),
                     pa.array(slots, pa.list_(slot)),
-                    pa.array(bits, pa.int64()),
+                    pa.array(whole_pages, pa.int64()),
                 ],
                 names=["page_id", "url", "host", "tree", "tree_id", "blocks", "slots", "page"],
             )

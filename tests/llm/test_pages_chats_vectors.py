@@ -1,6 +1,8 @@
 """Archives, page text, chat examples and nearest vectors."""
 
+import gzip
 import hashlib
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -25,6 +27,26 @@ def test_archive_round_trip(spark):
     }
     again = fresh_output_dir(spark, "warc-test")
     assert sorted(warc.write_warc(spark.createDataFrame(rows, PAGES), again, roll_bytes=100).collect()) == sorted(manifest.collect())
+    empty = fresh_output_dir(spark, "warc-test")
+    assert warc.read_warc(warc.write_warc(spark.createDataFrame([], PAGES), empty), empty).count() == 0
+
+
+def test_archives_depend_on_the_pages_alone(spark):
+    """Equal pages give equal files, and all records have ids of their own."""
+    rows = [(i * i % 20011, f"http://h/{i}", f"<p>{i % 900}</p>" * (i % 7), "x") for i in range(20_000)]
+    rows += [(None, "u", "same", "x")] * 5 + [(3, "u", "same", "x")] * 3
+    found = []
+    for parts in (3, 11):
+        folder = fresh_output_dir(spark, "warc-test")
+        pages = spark.createDataFrame(rows, PAGES).repartition(parts)
+        manifest = warc.write_warc(pages, folder, least_shards=16)
+        assert manifest.count() == 16 and manifest.agg(F.max("records") < 4 * F.min("records")).first()[0]
+        files = spark.read.format("binaryFile").load(f"{folder}/*.warc.gz")
+        found.append({r["path"].rsplit("/", 1)[1]: gzip.decompress(r["content"]) for r in files.collect()})
+    assert found[0] == found[1]
+    ids = [i for content in found[0].values() for i in re.findall(rb"WARC-Record-ID: (\S+)", content)]
+    named = {i for content in found[0].values() for i in re.findall(rb"WARC-Refers-To: (\S+)", content)}
+    assert len(set(ids)) == len(ids) == len(rows) and named <= set(ids)
 
 
 def test_article_text(spark):
@@ -61,6 +83,22 @@ def test_text_that_few_pages_show_is_kept(spark):
     assert got[9:] == [got[0]] * 4 + [got[0].replace("two", "2")]
 
 
+def test_repeated_advert_in_articles_is_dropped(spark):
+    # Made-up pages; no name or tag marks the advert.
+    page = "<body><article><h1>Title {0}</h1><p>text {0}</p><div>Buy our book</div><p>more {0}</p></article>"
+    pages = [("h", page.format(i)) for i in range(3)] + [("two", page.format(i)) for i in range(2)]
+    got = texts_of(spark, pages)
+    assert got[:3] == [f"Title {i}\ntext {i}\nmore {i}" for i in range(3)]
+    assert got[3] == "Title 0\ntext 0\nBuy our book\nmore 0"
+
+
+def test_template_beyond_the_wrapper_is_dropped(spark):
+    # More kinds of nodes than a wrapper holds, in an order of their own on each page.
+    kinds = [f"<section class='{chr(97 + i // 26)}{chr(97 + i % 26)}'><p>{{0}} {i}</p></section>" for i in range(600)]
+    page = "<body>" + "".join(kinds) + "<ul><li>Legal notes</ul>"
+    assert not any("Legal" in t for t in texts_of(spark, [("big", page.format(i)) for i in range(4)]))
+
+
 def test_names_are_hints(spark):
     comments = "<div id='comments'><article class='comment-body'><p>Nice {}!</article></div>"
     pages = [
