@@ -2,11 +2,14 @@
 
 Each stage is written as Parquet and the next one reads it, so a run can be
 inspected between stages and continues from complete tables only.
+
+A document is its id together with its text: different texts that share an id are
+judged apart, and rows that repeat both are one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.llm import decontaminate, minhash, packing, pii, quality
@@ -16,22 +19,25 @@ from arcflow.sources.tables import table_path
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.grade(docs, quality.fit(docs)).where("accepted").select(*docs.columns)
+    return quality.keep_good(docs, quality.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles.
 
-    Documents without an id or without words belong to no group and stay.
+    Documents without words belong to no group and stay.
     """
-    groups = minhash.near_duplicates(docs, minhash.MinHash(words=5))
-    return _without(docs, groups.where("NOT kept"))
+    rows = minhash.near_duplicates(_told_apart(docs), minhash.MinHash(words=5))
+    found = materialised(rows.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("times")), "kept-documents")
+    once = _joined(docs, found.where("NOT kept OR times > 1"), "left_anti")
+    repeated = _joined(docs, found.where("kept AND times > 1"), "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least 5% are passages of benchmark items."""
-    found = decontaminate.benchmark_overlap(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return _without(docs, found.where("contaminated"))
+    found = decontaminate.benchmark_overlap(_told_apart(docs), spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return _joined(docs, found.where("contaminated"), "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +50,18 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(docs)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _document() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with an id of its own for every pair of an id and a text."""
+    return docs.select(_document().alias("doc_id"), "text")
+
+
+def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` that are, or are not, among the ids of ``_told_apart``."""
+    return docs.join(found.select(F.col("doc_id").alias("found")).distinct(), _document() == F.col("found"), how)
 
 
 STAGES = [
