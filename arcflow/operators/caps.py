@@ -149,7 +149,7 @@ def feasibility_report(edges: DataFrame, caps_df: DataFrame) -> DataFrame:
     )
 
     caps = _cap_list(caps_df)
-    units = triangle_units(edges).select(
+    units = triangle_units(edges, directed=True).select(
         F.greatest("v", "u", "w").alias("k"),
         closed_weight().alias("c"),
         directed_count().alias("t"),

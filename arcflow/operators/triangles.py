@@ -1,7 +1,7 @@
 """Directed triangles and closed two-hop paths without listing paths.
 
 Every undirected triangle is found exactly once, from its lowest-ranked vertex,
-where rank orders vertices by (number of distinct neighbours, id).  A vertex
+where rank orders vertices by (number of edge rows, repeats included, id).  A vertex
 then only pairs neighbours ranked above it, so hubs (high rank) pair few and
 the wedge count is bounded by O(m^1.5) (Suri and Vassilvitskii, WWW 2011).
 Each found triangle carries the multiplicities of its six possible directed
@@ -33,14 +33,13 @@ from arcflow.session import materialised
 def oriented_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unordered pairs oriented from lower to higher rank.
 
-    Columns: ``lo, hi`` (lo ranks below hi), ``d_hi`` (hi's distinct-neighbour
-    count, used to compare ranks later), ``m_lh`` and ``m_hl`` (rows lo->hi and
+    Columns: ``lo, hi`` (lo ranks below hi), ``d_hi`` (hi's number of edge rows,
+    used to compare ranks later), ``m_lh`` and ``m_hl`` (rows lo->hi and
     hi->lo in the bag, 0 when absent).  The columns ``by`` tell separate graphs apart.
     """
     pairs = pair_multiplicities(edges, by)
-    deg = pairs.select(*by, F.explode(F.array("a", "b")).alias("v")).groupBy(*by, "v").agg(
-        F.count(F.lit(1)).alias("d")
-    )
+    ends = edges.where(F.col("src") != F.col("dst")).select(*by, F.explode(F.array("src", "dst")).alias("v"))
+    deg = ends.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("d"))
     da = deg.select(*by, F.col("v").alias("a"), F.col("d").alias("da"))
     db = deg.select(*by, F.col("v").alias("b"), F.col("d").alias("db"))
     a_low = F.col("da") <= F.col("db")  # a < b, so a tie in degree keeps a lower
@@ -69,11 +68,20 @@ def _rising() -> Column:
 UNIT_COLUMNS = ("v", "u", "w", "m_vu", "m_uv", "m_vw", "m_wv", "m_uw", "m_wu")
 
 
-def triangle_units(edges: DataFrame, replicated: bool = False, by: Sequence[str] = ()) -> DataFrame:
+def _passes() -> Column:
+    """A directed path u -> v -> w or w -> v -> u exists; every directed triangle has one."""
+    return ((F.col("m_uv") > 0) & (F.col("m_vw") > 0)) | ((F.col("m_wv") > 0) & (F.col("m_vu") > 0))
+
+
+def triangle_units(
+    edges: DataFrame, replicated: bool = False, by: Sequence[str] = (), directed: bool = False
+) -> DataFrame:
     """One row per undirected triangle {v, u, w} of the non-loop graph.
 
     v is the lowest-ranked vertex and u ranks below w.  ``m_xy`` columns hold
-    the number of x->y rows for all six ordered pairs.
+    the number of x->y rows for all six ordered pairs.  With ``directed``, triangles
+    in which no path leads through v may be absent: they hold no directed triangle,
+    and so are dropped before anything is shuffled to close them.
 
     Paths of two edges are formed at v and then shuffled to the pair (u, w) that
     may close them.  With ``replicated`` the edges are copied instead, to cells
@@ -94,7 +102,9 @@ def triangle_units(edges: DataFrame, replicated: bool = False, by: Sequence[str]
         # Paths whose ends are in one group are formed in several cells and count in one.
         cell, own = ["cell"], F.col("cell") == cell_of("v", "u", "w", groups)
     paths = _named(o, "v", "u").join(_named(o, "v", "w"), ["v", *cell]).where(_rising() & own)
-    return paths.join(_named(o, "u", "w"), ["u", "w", "dw", *cell]).select(*by, *UNIT_COLUMNS)
+    if directed:
+        paths = paths.where(_passes())
+    return paths.drop("du", "dw").join(_named(o, "u", "w").drop("dw"), ["u", "w", *cell]).select(*by, *UNIT_COLUMNS)
 
 
 def sampled_triangle_units(o: DataFrame, rate: float, seed: int) -> DataFrame:
@@ -140,7 +150,7 @@ def closed_weight() -> Column:
 
 def count_triangles(edges: DataFrame, replicated: bool = False) -> DataFrame:
     """Distinct directed triangles (three different vertices), rotations once."""
-    units = triangle_units(edges, replicated)
+    units = triangle_units(edges, replicated, directed=True)
     return units.agg(checked_sum(directed_count()).alias("triangles"))
 
 
@@ -149,7 +159,7 @@ def count_triangles_by(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Graphs without a triangle have no row.
     """
-    return triangle_units(edges, by=by).groupBy(*by).agg(checked_sum(directed_count()).alias("triangles")).where("triangles > 0")
+    return triangle_units(edges, by=by, directed=True).groupBy(*by).agg(checked_sum(directed_count()).alias("triangles")).where("triangles > 0")
 
 
 TRIAD_TYPES = ("030C", "030T", "120C", "120D", "120U", "210", "300")
@@ -201,7 +211,7 @@ def _rotations(units: DataFrame) -> DataFrame:
 
 def list_triangles(edges: DataFrame) -> DataFrame:
     """Each distinct directed triangle once, rotated so ``a`` is its smallest id."""
-    t = _rotations(triangle_units(edges))
+    t = _rotations(triangle_units(edges, directed=True))
     p, q, r = F.col("p"), F.col("q"), F.col("r")
     a = F.least(p, q, r)
     return t.select(
@@ -230,7 +240,7 @@ def triangle_growth(dated: DataFrame) -> DataFrame:
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """Distinct directed triangles each vertex belongs to (vertices in none absent)."""
-    units = triangle_units(edges).where(_cycle_a() | _cycle_b())
+    units = triangle_units(edges, directed=True).where(_cycle_a() | _cycle_b())
     n = directed_count()
     return (
         units.select(F.explode(F.array("v", "u", "w")).alias("vertex"), n.alias("n"))
@@ -241,7 +251,7 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
 
 def triangles_per_edge(edges: DataFrame) -> DataFrame:
     """Distinct directed triangles through each distinct edge (edges on none absent)."""
-    t = _rotations(triangle_units(edges))
+    t = _rotations(triangle_units(edges, directed=True))
     e = t.select(
         F.inline(
             F.array(
@@ -280,7 +290,7 @@ def count_closed_paths(edges: DataFrame, replicated: bool = False) -> DataFrame:
     Path edges with multiplicities a and b count a x b, the closing edge once,
     and every triangle once per rotation (not divided by 3).
     """
-    tri = triangle_units(edges, replicated).select(closed_weight().alias("p"))
+    tri = triangle_units(edges, replicated, directed=True).select(closed_weight().alias("p"))
     loops = loop_closures(edges).select("p")
     return tri.unionByName(loops).agg(checked_sum(F.col("p")).alias("closed_paths"))
 
@@ -309,7 +319,7 @@ def closed_fraction(edges: DataFrame) -> DataFrame:
         checked_product(F.col("i"), F.col("o")).alias("o"), F.lit(0).cast("bigint").alias("c")
     )
     round_trips = pairs.select((-2 * ab * ba).alias("o"), F.lit(0).cast("bigint").alias("c"))
-    closed = triangle_units(edges).select(
+    closed = triangle_units(edges, directed=True).select(
         F.lit(0).cast("bigint").alias("o"), (3 * directed_count()).alias("c")
     )
     tot = open_part.unionByName(round_trips).unionByName(closed).agg(

@@ -119,3 +119,12 @@ def test_budget_search_with_extreme_ids(spark):
     # Every path runs through 0 -> hi or hi -> ..., so no cap up to hi keeps one.
     assert tuple(C.cap_for_path_budget(e, 0).first()) == (hi, 0)
     assert tuple(C.cap_for_path_budget(e, 10**6).first()) == (hi, 0)
+
+
+def test_triangles_without_a_path_through_their_lowest_vertex_are_dropped_early(spark):
+    # 1 follows 2 and 3 only, so nothing passes through it; 4, 5 and 6 form a cycle.
+    edges = [(1, 2), (1, 3), (2, 3), (2, 3), (4, 5), (5, 6), (6, 4)]
+    g = spark.createDataFrame(edges, "src bigint, dst bigint")
+    assert T.triangle_units(g).count() == 2
+    assert [r["v"] for r in T.triangle_units(g, directed=True).collect()] == [4]
+    assert [r["v"] for r in T.triangle_units(g, replicated=True, directed=True).collect()] == [4]
