@@ -12,6 +12,7 @@ from arcflow.sources import incremental as I
 from arcflow.operators import triangles as T
 from arcflow.streaming import closure
 from arcflow.streaming import jobs as SJ
+from arcflow.streaming.batches import committed
 
 LINES = ["1,2 2,3", "3,1", "", "bad", "2,1 1,3 3,2", "3,1", "40000,1"]
 
@@ -104,7 +105,7 @@ def test_streams_resume_without_double_counting(spark, scratch, monkeypatch, com
         _land(spark, w, landing)
 
     def run():
-        rows = SJ.follow_rows(spark, landing)
+        rows = SJ.follow_rows(spark, landing, batch_size=1)
         for q in (
             SJ.start_edge_count(rows, f"{scratch}/cnt", f"{scratch}/c1", cap=3, available_now=True),
             SJ.start_degrees(rows, f"{scratch}/deg", f"{scratch}/c2", available_now=True),
@@ -130,6 +131,14 @@ def test_streams_resume_without_double_counting(spark, scratch, monkeypatch, com
     assert closure.latest_figures(spark, f"{scratch}/tr").first()["triangles"] == 2
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    for i in range(5):
+        _land(spark, [(i, i + 1)], f"{scratch}/landing")
+    SJ.start_degrees(SJ.follow_rows(spark, f"{scratch}/landing"), f"{scratch}/deg", f"{scratch}/ck", available_now=True).awaitTermination()
+    assert len(committed(spark, f"{scratch}/deg")) == 1
+    assert SJ.latest_degrees(spark, f"{scratch}/deg").count() == 6
+
+
 def test_stream_ingest(spark, scratch):
     landing = f"{scratch}/lines"
     lines_df(spark, ["1,2 x", "3,4"]).coalesce(1).write.parquet(landing)
