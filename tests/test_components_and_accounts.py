@@ -96,3 +96,18 @@ def test_follow_suggestions(spark, monkeypatch):
         best = sorted((-n, z) for (a, z), n in shared.items() if a == x)[:10]
         expected += [(x, i + 1, z, -n) for i, (n, z) in enumerate(best)]
     assert sorted(tuple(r) for r in accounts.follow_suggestions(edges_df(spark, rows)).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("hub", [0, 6, 20, 10**6])
+def test_follow_suggestions_through_hubs(spark, monkeypatch, hub):
+    rng = random.Random(3)
+    rows = {(rng.randrange(40), rng.choice([0, 1, 2, rng.randrange(40)])) for _ in range(260)}
+    rows |= {(0, z) for z in range(3, 30)} | {(1, z) for z in range(10, 25)}
+    d = {(s, t) for s, t in rows if s != t}
+    expected = []
+    for x in {s for s, _ in d}:
+        shared = Counter(z for s, y in d if s == x for t, z in d if t == y and z != x and (x, z) not in d)
+        best = sorted(shared.items(), key=lambda c: (-c[1], c[0]))[:4]
+        expected += [(x, i + 1, z, n) for i, (z, n) in enumerate(best)]
+    formed = accounts.follow_suggestions(edges_df(spark, list(rows)), k=4, hub=hub)
+    assert sorted(tuple(r) for r in formed.collect()) == sorted(expected)
