@@ -86,6 +86,15 @@ def test_influence_within_one_percent(spark):
     assert accounts.influence(edges_df(spark, [])).count() == 0
 
 
+def test_influence_takes_few_steps(spark, monkeypatch):
+    # Two halves that hardly mix: plain steps need over 30 here.
+    rows = [(h + a, h + (a * k + k) % 40) for h in (0, 40) for a in range(40) for k in (1, 3, 7)] + [(0, 40), *((a, 0) for a in range(1, 40))]
+    steps, write = [], accounts.materialised
+    monkeypatch.setattr(accounts, "materialised", lambda df, name: steps.append(name) or write(df, name))
+    assert accounts.influence(edges_df(spark, rows)).count() == 80
+    assert steps.count("scores") < 20
+
+
 def test_follow_suggestions(spark, monkeypatch):
     monkeypatch.setattr(accounts, "join_on_middle", lambda a, b, join=accounts.join_on_middle: join(a, b, cell=4))
     rows = graph(5, n=50, m=400) + [(0, i) for i in range(1, 40)]
