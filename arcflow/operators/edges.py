@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.functions.checked import checked_product
@@ -105,26 +105,32 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def pair_multiplicities(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pair_multiplicities(edges: DataFrame, by: Sequence[str] = (), mark: str | None = None) -> DataFrame:
     """Per unordered pair of different vertices ``a < b``: rows a->b and b->a.
 
-    The columns ``by`` tell separate graphs apart.
+    The columns ``by`` tell separate graphs apart.  ``mark`` names a column of positive
+    numbers, of which the least then stands for the number of rows; no row is 0 still.
 
     One shuffle on the pair; both directions of a pair meet in one row, which
     is what reciprocity, mutual pairs and the triangle operators need.
     """
+
+    def figure(way: Column) -> Column:
+        return F.count_if(way) if mark is None else F.coalesce(F.min(F.when(way, F.col(mark))), F.lit(0))
+
     return (
         edges.where(F.col("src") != F.col("dst"))
         .select(
             *by,
+            *([mark] if mark else []),
             F.least("src", "dst").alias("a"),
             F.greatest("src", "dst").alias("b"),
             (F.col("src") < F.col("dst")).alias("fwd"),
         )
         .groupBy(*by, "a", "b")
         .agg(
-            F.count_if(F.col("fwd")).cast("bigint").alias("m_ab"),
-            F.count_if(~F.col("fwd")).cast("bigint").alias("m_ba"),
+            figure(F.col("fwd")).cast("bigint").alias("m_ab"),
+            figure(~F.col("fwd")).cast("bigint").alias("m_ba"),
         )
     )
 

@@ -30,14 +30,14 @@ from arcflow.operators.joins import cell_of, join_on_middle, replicate_to_cells,
 from arcflow.session import materialised
 
 
-def oriented_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def oriented_pairs(edges: DataFrame, by: Sequence[str] = (), mark: str | None = None) -> DataFrame:
     """Unordered pairs oriented from lower to higher rank.
 
-    Columns: ``lo, hi`` (lo ranks below hi), ``d_hi`` (hi's number of edge rows,
-    used to compare ranks later), ``m_lh`` and ``m_hl`` (rows lo->hi and
-    hi->lo in the bag, 0 when absent).  The columns ``by`` tell separate graphs apart.
+    Columns: ``lo, hi`` (lo ranks below hi), ``m_lh`` and ``m_hl`` (rows lo->hi and
+    hi->lo in the bag, 0 when absent).  The columns ``by`` tell separate graphs apart;
+    for ``mark`` see ``pair_multiplicities``.
     """
-    pairs = pair_multiplicities(edges, by)
+    pairs = pair_multiplicities(edges, by, mark)
     ends = edges.where(F.col("src") != F.col("dst")).select(*by, F.explode(F.array("src", "dst")).alias("v"))
     deg = ends.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("d"))
     da = deg.select(*by, F.col("v").alias("a"), F.col("d").alias("da"))
@@ -47,7 +47,6 @@ def oriented_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by,
         F.when(a_low, F.col("a")).otherwise(F.col("b")).alias("lo"),
         F.when(a_low, F.col("b")).otherwise(F.col("a")).alias("hi"),
-        F.when(a_low, F.col("db")).otherwise(F.col("da")).alias("d_hi"),
         F.when(a_low, F.col("m_ab")).otherwise(F.col("m_ba")).alias("m_lh"),
         F.when(a_low, F.col("m_ba")).otherwise(F.col("m_ab")).alias("m_hl"),
     )
@@ -55,16 +54,21 @@ def oriented_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _named(o: DataFrame, lo: str, hi: str) -> DataFrame:
     """The oriented pairs as one side of a triangle, named by its two vertices."""
-    return o.withColumnsRenamed(
-        {"lo": lo, "hi": hi, "d_hi": f"d{hi}", "m_lh": f"m_{lo}{hi}", "m_hl": f"m_{hi}{lo}"}
+    return o.withColumnsRenamed({"lo": lo, "hi": hi, "m_lh": f"m_{lo}{hi}", "m_hl": f"m_{hi}{lo}"})
+
+
+def _closing(o: DataFrame) -> DataFrame:
+    """The oriented pairs as the side that closes a triangle, from the smaller id ``u`` to ``w``."""
+    up, kept = F.col("lo") < F.col("hi"), [c for c in o.columns if c not in ("lo", "hi", "m_lh", "m_hl")]
+    return o.select(
+        *kept,
+        F.least("lo", "hi").alias("u"),
+        F.greatest("lo", "hi").alias("w"),
+        F.when(up, F.col("m_lh")).otherwise(F.col("m_hl")).alias("m_uw"),
+        F.when(up, F.col("m_hl")).otherwise(F.col("m_lh")).alias("m_wu"),
     )
 
 
-def _rising() -> Column:
-    """u ranks below w."""
-    return (F.col("du") < F.col("dw")) | ((F.col("du") == F.col("dw")) & (F.col("u") < F.col("w")))
-
-
 UNIT_COLUMNS = ("v", "u", "w", "m_vu", "m_uv", "m_vw", "m_wv", "m_uw", "m_wu")
 
 
@@ -74,17 +78,17 @@ def _passes() -> Column:
 
 
 def triangle_units(
-    edges: DataFrame, replicated: bool = False, by: Sequence[str] = (), directed: bool = False
+    edges: DataFrame, replicated: bool = False, by: Sequence[str] = (), directed: bool = False, mark: str | None = None
 ) -> DataFrame:
     """One row per undirected triangle {v, u, w} of the non-loop graph.
 
-    v is the lowest-ranked vertex and u ranks below w.  ``m_xy`` columns hold
-    the number of x->y rows for all six ordered pairs.  With ``directed``, triangles
+    v is the lowest-ranked vertex and u < w.  ``m_xy`` columns hold the number of x->y
+    rows for all six ordered pairs, or their least ``mark``.  With ``directed``, triangles
     in which no path leads through v may be absent: they hold no directed triangle,
     and so are dropped before anything is shuffled to close them.
 
     Paths of two edges are formed at v and then shuffled to the pair (u, w) that
-    may close them.  With ``replicated`` the edges are copied instead, to cells
+    may close them, where the pairs are since their rows were counted.  With ``replicated`` the edges are copied instead, to cells
     where all paths through them can be formed and closed, and no path is
     shuffled.  Both work at any size, and neither looks at the data first.
 
@@ -93,18 +97,21 @@ def triangle_units(
     """
     if replicated and by:
         raise ValueError("separate graphs are joined by shuffles only")
-    o, cell, own = oriented_pairs(edges, by), list(by), F.lit(True)
-    if replicated:
+    o, cell, own = oriented_pairs(edges, by, mark), list(by), F.lit(True)
+    if not replicated:
+        closing = pair_multiplicities(edges, by, mark).withColumnsRenamed({"a": "u", "b": "w", "m_ab": "m_uw", "m_ba": "m_wu"})
+    else:
         groups = vertex_groups(edges.sparkSession)
         # Nothing here is null.  Where Spark knows that, and all sides use the same
         # columns, one shuffle serves the three of them.
         o = replicate_to_cells(o.select(*(F.coalesce(c, F.lit(0)).alias(c) for c in o.columns)), "lo", "hi", groups)
         # Paths whose ends are in one group are formed in several cells and count in one.
         cell, own = ["cell"], F.col("cell") == cell_of("v", "u", "w", groups)
-    paths = _named(o, "v", "u").join(_named(o, "v", "w"), ["v", *cell]).where(_rising() & own)
+        closing = _closing(o)
+    paths = _named(o, "v", "u").join(_named(o, "v", "w"), ["v", *cell]).where((F.col("u") < F.col("w")) & own)
     if directed:
         paths = paths.where(_passes())
-    return paths.drop("du", "dw").join(_named(o, "u", "w").drop("dw"), ["u", "w", *cell]).select(*by, *UNIT_COLUMNS)
+    return paths.join(closing, [*cell, "u", "w"]).select(*by, *UNIT_COLUMNS)
 
 
 def sampled_triangle_units(o: DataFrame, rate: float, seed: int) -> DataFrame:
@@ -115,8 +122,12 @@ def sampled_triangle_units(o: DataFrame, rate: float, seed: int) -> DataFrame:
     """
     first = _named(o, "y", "u").withColumnsRenamed({"m_yu": "m_vu", "m_uy": "m_uv"})
     second = _named(o, "y", "w").withColumnsRenamed({"m_yw": "m_vw", "m_wy": "m_wv"})
-    paths = sampled_join_on_middle(first, second, rate, seed, ["y", "u"], ["y", "w"]).where(_rising())
-    return paths.withColumnRenamed("y", "v").join(_named(o, "u", "w").drop("dw"), ["u", "w"]).select(*UNIT_COLUMNS)
+    paths = sampled_join_on_middle(first, second, rate, seed, ["y", "u"], ["y", "w"]).where("u < w")
+    return paths.withColumnRenamed("y", "v").join(_closing(o), ["u", "w"]).select(*UNIT_COLUMNS)
+
+
+# The edges of the two directed triangles that three vertices can form.
+CYCLES = (("m_vu", "m_uw", "m_wv"), ("m_vw", "m_wu", "m_uv"))
 
 
 def _cycle_a() -> Column:

@@ -46,3 +46,14 @@ def test_replicated_join_shuffles_no_path(spark, data_root):
     assert "Join" in lines[0] and "Join" in lines[1] and depth[1] > depth[0]
     assert "direct_shuffle_partition_id(cell" in lines[2]
     assert physical.count("direct_shuffle_partition_id(cell") == 3
+
+
+def test_only_paths_are_shuffled_to_close_triangles(spark, data_root):
+    g = load_follow_edges(spark, f"{data_root}/sf0.001/follow_edges.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        physical = plan(T.triangle_units(g)).split("== Physical Plan ==")[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert physical.count("Exchange hashpartitioning(u#") == 1
