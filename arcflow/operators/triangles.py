@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from arcflow.functions.checked import checked_product, checked_sum
 from arcflow.operators.edges import pair_multiplicities, self_loops
 from arcflow.operators.joins import cell_of, join_on_middle, replicate_to_cells, sampled_join_on_middle, vertex_groups
-from arcflow.session import materialised
 
 
 def oriented_pairs(edges: DataFrame, by: Sequence[str] = (), mark: str | None = None) -> DataFrame:
@@ -239,14 +238,16 @@ def triangle_growth(dated: DataFrame) -> DataFrame:
     its last edge.  Edges without any day, and triangles with such an edge, are
     counted in the row whose day is null.
     """
-    days = materialised(dated.where("src <> dst").groupBy("src", "dst").agg(F.min("day").alias("day")), "edge-days")
-    found = list_triangles(days)
-    for p, q in ("ab", "bc", "ca"):
-        found = found.join(days.toDF(p, q, f"day_{p}"), [p, q])
-    undated = F.col("day_a").isNull() | F.col("day_b").isNull() | F.col("day_c").isNull()
-    complete = F.when(~undated, F.greatest("day_a", "day_b", "day_c"))
-    events = days.select("day", F.lit(1).alias("e"), F.lit(0).alias("t")).union(found.select(complete, F.lit(0), F.lit(1)))
-    return events.groupBy("day").agg(F.sum("e").alias("new_edges"), F.sum("t").alias("new_triangles"))
+    # Days as positive numbers, and after all of them the edges without a day.
+    first, never = 1 << 31, 1 << 40
+    marked = dated.select("src", "dst", F.coalesce(F.unix_date("day") + F.lit(first), F.lit(never)).alias("mark"))
+    pairs, units = pair_multiplicities(marked, mark="mark"), triangle_units(marked, directed=True, mark="mark")
+    edges = pairs.select(F.explode(F.array("m_ab", "m_ba")).alias("mark"), F.lit(1).alias("e"), F.lit(0).alias("t"))
+    cycles = F.array(*(F.when(F.least(*c) > 0, F.greatest(*c)) for c in CYCLES))
+    events = edges.union(units.select(F.explode(cycles), F.lit(0), F.lit(1))).where("mark > 0")
+    totals = events.groupBy("mark").agg(F.sum("e").alias("new_edges"), F.sum("t").alias("new_triangles"))
+    day = F.when(F.col("mark") < never, F.date_from_unix_date((F.col("mark") - first).cast("int")))
+    return totals.select(day.alias("day"), "new_edges", "new_triangles")
 
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
