@@ -139,6 +139,16 @@ def test_small_files_share_a_batch(spark, scratch):
     assert SJ.latest_degrees(spark, f"{scratch}/deg").count() == 6
 
 
+def test_two_hop_count_keeps_degrees_once(spark, scratch):
+    for wave, paths in (([(1, 2), (2, 3)], 1), ([(3, 1), (3, 1)], 5)):
+        _land(spark, wave, f"{scratch}/landing")
+        rows = SJ.follow_rows(spark, f"{scratch}/landing")
+        SJ.start_two_hop_count(rows, f"{scratch}/th", f"{scratch}/ck", available_now=True).awaitTermination()
+        assert SJ.latest_total(spark, f"{scratch}/th/total").first()[0] == paths
+    # The degree log is the state; the checkpoint holds progress only.
+    assert not os.path.exists(f"{scratch}/ck/state")
+
+
 def test_stream_ingest(spark, scratch):
     landing = f"{scratch}/lines"
     lines_df(spark, ["1,2 x", "3,4"]).coalesce(1).write.parquet(landing)
