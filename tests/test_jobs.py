@@ -215,3 +215,11 @@ def test_a_batch_reads_only_its_buckets(spark, scratch, monkeypatch):
     closure.apply_batch(spark.createDataFrame([(2, 0)], "src bigint, dst bigint"), 1, scratch)
     assert 0 < read[0].select("bucket").distinct().count() <= 2
     assert closure.latest_figures(spark, scratch).first()["triangles"] == 1
+
+
+def test_each_stored_edge_is_looked_at_once(spark):
+    stored = closure._stored(spark.createDataFrame([(1, 2), (2, 1), (3, 1), (1, 4), (5, 6)], "src bigint, dst bigint"))
+    touched = [r[0] for r in spark.range(1, 2).select(closure._bucket("id")).collect()]
+    seen = closure._with_main(stored.where(F.col("bucket").isin(touched)), touched)
+    got = sorted(map(tuple, closure._each_once(seen, seen.limit(0)).collect()))
+    assert [r for r in got if 1 in r[:2]] == [(1, 2, False), (1, 4, False), (2, 1, False), (3, 1, False)]
