@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcflow.operators.edges import simple_edges
 from arcflow.operators.triangles import list_triangles
 from arcflow.session import materialised
 
@@ -53,9 +52,51 @@ def _on_both_sides(d: DataFrame) -> DataFrame:
     return d.join(targets.toDF("src"), "src", "left_semi").join(sources.toDF("dst"), "dst", "left_semi")
 
 
+def _led_to(links: DataFrame, start: int, steps: int) -> DataFrame:
+    """``vertex, step`` of all that ``links (src, dst)`` lead to from ``start`` in so many steps.
+
+    Each vertex passes the news on once, right after it got it.
+    """
+    found = materialised(links.sparkSession.range(1).select(F.lit(start).alias("vertex"), F.lit(0).alias("step")), "reached")
+    for step in range(1, steps + 1):
+        last = found.where(F.col("step") == step - 1).select(F.col("vertex").alias("src"))
+        heard = links.join(last, "src").select(F.col("dst").alias("vertex")).distinct().withColumn("step", F.lit(step))
+        found = materialised(found.unionByName(heard).groupBy("vertex").agg(F.min("step").alias("step")), "reached")
+        if found.where(F.col("step") == step).isEmpty():
+            break
+    return found
+
+
+def _around_hub(d: DataFrame, steps: int = 8) -> tuple[DataFrame, DataFrame]:
+    """``vertex, hub`` for vertices that reach one hub and are reached by it, and the other edges.
+
+    Most edges of a follow graph lie among such vertices.  In the other edges the hub
+    stands for all of them.  The edges are placed once by either end; steps shuffle vertices only.
+    """
+    partitions = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ahead = d.repartition(partitions, "src").persist()
+    behind = d.select(F.col("dst").alias("src"), F.col("src").alias("dst")).repartition(partitions, "src").persist()
+    followed, following = (side.groupBy("src").agg(F.count("*").cast("double").alias(n)) for side, n in ((behind, "i"), (ahead, "o")))
+    hub = followed.join(following, "src").agg(F.max_by("src", F.struct(F.col("i") * F.col("o"), "src"))).first()[0]
+    if hub is None:
+        near = materialised(d.select(F.col("src").alias("vertex"), F.col("src").alias("hub")).limit(0), "hub")
+    else:
+        near = _led_to(ahead, hub, steps).join(_led_to(behind, hub, steps), "vertex", "left_semi")
+        near = materialised(near.select("vertex", F.lit(hub).alias("hub")), "hub")
+    ids = near.select(F.col("vertex").alias("src"))
+    # An edge with an end elsewhere is found from that end.
+    left = ahead.join(ids, "src", "left_anti").select("src", "dst").union(behind.join(ids, "src", "left_anti").select("dst", "src"))
+    left = left.join(near.toDF("src", "a"), "src", "left").join(near.toDF("dst", "b"), "dst", "left")
+    left = materialised(left.select(F.coalesce("a", "src").alias("src"), F.coalesce("b", "dst").alias("dst")).distinct(), "edges")
+    ahead.unpersist()
+    behind.unpersist()
+    return near, left
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """``vertex, component``: the smallest vertex among those that reach each other.
 
+    What is around the greatest hub is found first, and is one vertex from then on.
     Every vertex gets two labels: the first vertex, in a random order, that reaches
     it, and the first that it reaches.  Where they agree, the component is found.
     Any other component lies inside a set with equal pairs of labels, so only edges
@@ -63,8 +104,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     # The hash of one 64-bit number is a number of its own: a random order without ties.
-    d = simple_edges(edges).select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
-    found = []
+    near, d = _around_hub(edges.where("src <> dst").select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst")))
+    found = [near.limit(0).toDF("vertex", "set")]
     while True:
         d = materialised(_on_both_sides(d), "edges")
         if d.isEmpty():
@@ -86,11 +127,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
             .join(open_.toDF("dst", "from", "to"), ["dst", "from", "to"])
             .select("src", "dst")
         )
-    if not found:
-        return vertices.select("vertex", F.col("vertex").alias("component"))
-    members = vertices.withColumn("key", F.xxhash64("vertex")).join(
-        reduce(DataFrame.unionByName, found).withColumnRenamed("vertex", "key"), "key", "left"
-    )
+    members = vertices.withColumn("id", F.xxhash64("vertex")).join(near.withColumnRenamed("vertex", "id"), "id", "left")
+    members = members.select("vertex", F.coalesce("hub", "id").alias("key"))
+    members = members.join(reduce(DataFrame.unionByName, found).withColumnRenamed("vertex", "key"), "key", "left")
     members = members.select("vertex", F.coalesce("set", "key").alias("set"))
     names = members.groupBy("set").agg(F.min("vertex").alias("component"))
     return members.join(names, "set").select("vertex", "component")

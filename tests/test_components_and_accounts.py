@@ -48,6 +48,13 @@ def test_strong_components_of_long_cycle_and_chain(spark):
     assert components.strong_components(edges_df(spark, [])).count() == 0
 
 
+def test_few_edges_are_left_around_a_hub(spark):
+    ring = [(i, 0) for i in range(1, 9)] + [(0, i) for i in range(1, 9)] + [(1, 2), (2, 3)]
+    near, left = components._around_hub(edges_df(spark, [*ring, (8, 20), (20, 21), (30, 1), (40, 41)]))
+    assert {tuple(r) for r in near.collect()} == {(i, 0) for i in range(9)}
+    assert sorted(map(tuple, left.collect())) == [(0, 20), (20, 21), (30, 0), (40, 41)]
+
+
 def test_triangle_groups(spark):
     e = edges_df(spark, graph(3, n=25, m=160))
     triangles = [tuple(r) for r in T.list_triangles(e).collect()]
