@@ -44,6 +44,8 @@ def test_handles_are_resolved_or_quarantined(spark, scratch):
     table = spark.createDataFrame(accounts, "account_id bigint, handle string")
     got = {r["token"]: (r["src"], r["dst"]) if r["reason"] is None else r["reason"] for r in handles.resolve_edges(lines, table).collect()}
     assert got == tokens
+    common = handles.resolve_edges(lines, table, common=1).collect()
+    assert {r["token"]: (r["src"], r["dst"]) if r["reason"] is None else r["reason"] for r in common} == tokens
     edges = handles.load_handle_edges(lines, table, f"{scratch}/table").collect()
     assert sorted(map(tuple, edges)) == [(9, "f", 1, 1, 7), (9, "f", 2, 8, 1), (9, "f", 3, 6, 6), (9, "f", 4, 5, 1)]
 
