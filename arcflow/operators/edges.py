@@ -127,6 +127,9 @@ def pair_multiplicities(edges: DataFrame, by: Sequence[str] = (), mark: str | No
             F.greatest("src", "dst").alias("b"),
             (F.col("src") < F.col("dst")).alias("fwd"),
         )
+        # Nothing here is null.  Joins would say so and other uses would not, and then
+        # the pairs of one query were shuffled twice.
+        .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy(*by, "a", "b")
         .agg(
             figure(F.col("fwd")).cast("bigint").alias("m_ab"),
@@ -135,6 +138,21 @@ def pair_multiplicities(edges: DataFrame, by: Sequence[str] = (), mark: str | No
     )
 
 
+def pair_degrees(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``v, i, o`` from ``pair_multiplicities``: each vertex's distinct incoming and outgoing edges."""
+    ab, ba = (F.col("m_ab") > 0).cast("bigint"), (F.col("m_ba") > 0).cast("bigint")
+    ends = pairs.select(
+        *by,
+        F.inline(
+            F.array(
+                F.struct(F.col("a").alias("v"), ba.alias("i"), ab.alias("o")),
+                F.struct(F.col("b").alias("v"), ab.alias("i"), ba.alias("o")),
+            )
+        ),
+    )
+    return ends.where("v IS NOT NULL").groupBy(*by, "v").agg(F.sum("i").alias("i"), F.sum("o").alias("o"))
+
+
 def mutual_pairs(edges: DataFrame) -> DataFrame:
     """Unordered pairs ``a < b`` of different vertices following each other."""
     return (

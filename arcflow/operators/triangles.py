@@ -1,7 +1,7 @@
 """Directed triangles and closed two-hop paths without listing paths.
 
 Every undirected triangle is found exactly once, from its lowest-ranked vertex,
-where rank orders vertices by (number of edge rows, repeats included, id).  A vertex
+where rank orders vertices by (number of distinct edges, id).  A vertex
 then only pairs neighbours ranked above it, so hubs (high rank) pair few and
 the wedge count is bounded by O(m^1.5) (Suri and Vassilvitskii, WWW 2011).
 Each found triangle carries the multiplicities of its six possible directed
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.functions.checked import checked_product, checked_sum
-from arcflow.operators.edges import pair_multiplicities, self_loops
+from arcflow.operators.edges import pair_degrees, pair_multiplicities, self_loops
 from arcflow.operators.joins import cell_of, join_on_middle, replicate_to_cells, sampled_join_on_middle, vertex_groups
 
 
@@ -37,8 +37,7 @@ def oriented_pairs(edges: DataFrame, by: Sequence[str] = (), mark: str | None =
     for ``mark`` see ``pair_multiplicities``.
     """
     pairs = pair_multiplicities(edges, by, mark)
-    ends = edges.where(F.col("src") != F.col("dst")).select(*by, F.explode(F.array("src", "dst")).alias("v"))
-    deg = ends.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("d"))
+    deg = pair_degrees(pairs, by).select(*by, "v", (F.col("i") + F.col("o")).alias("d"))
     da = deg.select(*by, F.col("v").alias("a"), F.col("d").alias("da"))
     db = deg.select(*by, F.col("v").alias("b"), F.col("d").alias("db"))
     a_low = F.col("da") <= F.col("db")  # a < b, so a tie in degree keeps a lower
@@ -318,16 +317,7 @@ def closed_fraction(edges: DataFrame) -> DataFrame:
     """
     pairs = pair_multiplicities(edges)
     ab, ba = (F.col("m_ab") > 0).cast("bigint"), (F.col("m_ba") > 0).cast("bigint")
-    ends = pairs.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("a").alias("v"), ba.alias("i"), ab.alias("o")),
-                F.struct(F.col("b").alias("v"), ab.alias("i"), ba.alias("o")),
-            )
-        )
-    )
-    per_vertex = ends.groupBy("v").agg(F.sum("i").alias("i"), F.sum("o").alias("o"))
-    open_part = per_vertex.select(
+    open_part = pair_degrees(pairs).select(
         checked_product(F.col("i"), F.col("o")).alias("o"), F.lit(0).cast("bigint").alias("c")
     )
     round_trips = pairs.select((-2 * ab * ba).alias("o"), F.lit(0).cast("bigint").alias("c"))
