@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcflow.operators.edges import simple_edges
+from arcflow.operators.edges import pair_degrees, pair_multiplicities
 from arcflow.operators.triangles import count_triangles
 
 # Degrees up to EXACT are told apart; larger ones share a class if they differ by less than STEP.
@@ -25,17 +25,8 @@ def degree_classes(edges: DataFrame) -> DataFrame:
     Less than a hundred classes of either degree cover a billion edges at one vertex,
     so this is a small table for a graph of any size.
     """
-    ends = simple_edges(edges).select(
-        F.inline(
-            F.array(
-                F.struct(F.col("src").alias("v"), F.lit(0).alias("i"), F.lit(1).alias("o")),
-                F.struct(F.col("dst").alias("v"), F.lit(1).alias("i"), F.lit(0).alias("o")),
-            )
-        )
-    )
-    degrees = ends.groupBy("v").agg(F.sum("i").alias("i"), F.sum("o").alias("o"))
     return (
-        degrees.groupBy(_degree_class(F.col("i")).alias("ci"), _degree_class(F.col("o")).alias("co"))
+        pair_degrees(pair_multiplicities(edges)).groupBy(_degree_class(F.col("i")).alias("ci"), _degree_class(F.col("o")).alias("co"))
         .agg(F.count("*").alias("n"), F.avg("i").alias("followers"), F.avg("o").alias("followees"))
         .select("n", "followers", "followees")
     )
@@ -76,11 +67,14 @@ def triangles_by_chance(edges: DataFrame) -> DataFrame:
     Chance means a random graph without self-loops and repeated edges in which every
     account keeps its numbers of followers and followees.  The mean over such graphs
     comes from the chance of each single edge, which depends on the degrees of its ends only;
-    so the work after counting degrees is the same for a graph of any size.
+    so the work after counting degrees is the same for a graph of any size.  Degrees and
+    triangles are counted in one job, which shuffles the edges to their pairs once.
     """
-    rows = degree_classes(edges).collect()
+    found = degree_classes(edges).unionByName(count_triangles(edges), allowMissingColumns=True).collect()
+    rows = [r[:3] for r in found if r["n"] is not None]
+    triangles = sum(r["triangles"] or 0 for r in found)
     chance = 0.0
     if rows:
-        n, followers, followees = np.array(sorted(map(tuple, rows)), float).T
+        n, followers, followees = np.array(sorted(rows), float).T
         chance = max(0.0, expected_triangles(n, edge_chances(n, followers, followees)))
-    return count_triangles(edges).select(F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"), F.lit(chance).alias("chance_triangles"))
+    return edges.sparkSession.range(1).select(F.lit(triangles).cast("bigint").alias("triangles"), F.lit(chance).alias("chance_triangles"))
