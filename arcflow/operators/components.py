@@ -43,6 +43,37 @@ def least_reaching(links: DataFrame) -> DataFrame:
     return state.select("part", "vertex", "label")
 
 
+def linked_sets(links: DataFrame) -> DataFrame:
+    """``vertex, label`` for vertices that undirected ``links (a, b)`` join to a smaller one.
+
+    ``label`` is the same throughout a connected set; the one vertex of the set that it
+    names has no row.  In every step vertices merge with a neighbour that has no smaller one
+    itself, and the links between merged vertices go; with ids in random order,
+    each step has a fraction of the links of the one before.
+    """
+    steps = []
+    while True:
+        pair = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        links = materialised(pair.where("a <> b").distinct(), "links")
+        if links.isEmpty():
+            break
+        ends = links.select(
+            F.inline(F.array(F.struct(F.col("a").alias("vertex"), F.col("a").alias("label")), F.struct(F.col("b").alias("vertex"), F.col("a").alias("label"))))
+        )
+        least = materialised(ends.groupBy("vertex").agg(F.min("label").alias("label")), "labels")
+        firsts = least.where("vertex = label").select("label")
+        merged = materialised(least.where("vertex <> label").join(firsts, "label", "left_semi").select("vertex", "label"), "merged")
+        steps.append(merged)
+        links = links.join(merged.toDF("a", "to_a"), "a", "left").join(merged.toDF("b", "to_b"), "b", "left")
+        links = links.select(F.coalesce("to_a", "a").alias("a"), F.coalesce("to_b", "b").alias("b"))
+    found = links.toDF("vertex", "label")
+    for merged in reversed(steps):
+        later = found.toDF("label", "last")
+        found = found.unionByName(merged.join(later, "label", "left").select("vertex", F.coalesce("last", "label").alias("label")))
+        found = materialised(found, "labels")
+    return found
+
+
 def _on_both_sides(d: DataFrame) -> DataFrame:
     """Edges from a vertex with an incoming edge to one with an outgoing edge.
 
@@ -149,17 +180,8 @@ def triangle_groups(edges: DataFrame) -> DataFrame:
     )
     # All triangles on an edge are linked with the first of them.
     firsts = sides.groupBy("src", "dst").agg(F.min("key").alias("first"))
-    met = sides.join(firsts, ["src", "dst"]).where(F.col("key") != F.col("first")).select("key", "first").distinct()
-    links = met.select(
-        F.lit(0).alias("part"),
-        F.inline(
-            F.array(
-                F.struct(F.col("key").alias("src"), F.col("first").alias("dst")),
-                F.struct(F.col("first").alias("src"), F.col("key").alias("dst")),
-            )
-        ),
-    )
-    labels = least_reaching(links).select(F.col("vertex").alias("key"), "label")
+    links = sides.join(firsts, ["src", "dst"]).select(F.col("key").alias("a"), F.col("first").alias("b"))
+    labels = linked_sets(links).withColumnRenamed("vertex", "key")
     grouped = materialised(t.join(labels, "key", "left").select("a", "b", "c", F.coalesce("label", "key").alias("set")), "grouped")
     # ``a`` is the smallest vertex of its triangle, so the smallest edge leaves an ``a``.
     names = grouped.groupBy("set").agg(F.min(F.struct("a", "b")).alias("name"))

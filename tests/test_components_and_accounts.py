@@ -127,3 +127,15 @@ def test_follow_suggestions_through_hubs(spark, monkeypatch, hub):
         expected += [(x, i + 1, z, n) for i, (z, n) in enumerate(best)]
     formed = accounts.follow_suggestions(edges_df(spark, list(rows)), k=4, hub=hub)
     assert sorted(tuple(r) for r in formed.collect()) == sorted(expected)
+
+
+def test_linked_sets_take_few_links_after_the_first_steps(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    ids = rng.permutation(4000).tolist()
+    chain = list(zip(ids[:3000], ids[1:3001], strict=True)) + [(ids[3500], i) for i in ids[3501:]] + [(ids[3200], ids[3200])]
+    sizes, write = [], components.materialised
+    monkeypatch.setattr(components, "materialised", lambda df, name: sizes.append(write(df, name)) or sizes[-1])
+    label = {r["vertex"]: r["label"] for r in components.linked_sets(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
+    sets = [{label.get(v, v) for v in part} for part in (ids[:3001], ids[3500:], [ids[3200]])]
+    assert all(len(s) == 1 for s in sets) and len(set.union(*sets)) == 3
+    assert sum(df.count() for df in sizes) < 10 * len(chain)
