@@ -159,10 +159,10 @@ def feasibility_report(edges: DataFrame, caps_df: DataFrame) -> DataFrame:
     measures = ["d_edges", "d_paths", "d_closed", "d_tri"]
     parts = []
     for chunk in _chunks(caps):
-        n = len(chunk)
+        # What no cap here keeps has a bucket of its own, which no running sum takes.  Left out
+        # sooner, it would keep loops and triangles from sharing one shuffle of the pairs.
         tri = (
             items.select(cap_bucket(F.col("k"), chunk).alias("r"), "c", "t")
-            .where(F.col("r") < n)
             .groupBy("r")
             .agg(checked_sum(F.col("c")).alias("d_closed"), checked_sum(F.col("t")).alias("d_tri"))
         )
