@@ -1,5 +1,8 @@
 """Physical plans: no join where none is needed, pushdown, join strategies."""
 
+import pytest
+
+from arcflow.operators import caps, chance
 from arcflow.operators import edges as E
 from arcflow.operators import paths as P
 from arcflow.operators import triangles as T
@@ -57,3 +60,28 @@ def test_only_paths_are_shuffled_to_close_triangles(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert physical.count("Exchange hashpartitioning(u#") == 1
+
+
+def _report(g):
+    return caps.feasibility_report(g, g.sparkSession.createDataFrame([(100,), (5000,)], "cap bigint"))
+
+
+def _by_chance(g):
+    """What is collected to compare triangles with chance."""
+    return chance.degree_classes(g).unionByName(T.count_triangles(g), allowMissingColumns=True)
+
+
+@pytest.mark.parametrize("query", [T.closed_fraction, T.count_closed_paths, _report, _by_chance])
+def test_edges_are_shuffled_to_their_pairs_once(spark, data_root, query):
+    g = load_follow_edges(spark, f"{data_root}/sf0.001/follow_edges.parquet")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        physical = plan(query(g)).split("== Physical Plan ==")[1]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    scans = [line for line in physical.splitlines() if "FileScan" in line and "src" in line]
+    # Self-loops are counted from the edges themselves, and so are the report's edges and paths.
+    assert len(scans) == (4 if query is _report else 2 if query is T.count_closed_paths else 1)
