@@ -9,10 +9,12 @@ judged apart, and rows that repeat both are one document.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.llm import decontaminate, minhash, packing, pii, quality
+from arcflow.llm.idfilter import IdFilter
 from arcflow.llm.scratch import materialised
 from arcflow.sources.tables import table_path
 
@@ -60,8 +62,19 @@ def _told_apart(docs: DataFrame) -> DataFrame:
 
 
 def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs`` that are, or are not, among the ids of ``_told_apart``."""
-    return docs.join(found.select(F.col("doc_id").alias("found")).distinct(), _document() == F.col("found"), how)
+    """The rows of ``docs`` that are, or are not, among the ids of ``_told_apart``.
+
+    Only texts that a filter of fixed size takes for found are shuffled to be looked up.
+    """
+    found = materialised(found.select(F.col("doc_id").alias("found")).distinct(), "found-documents")
+    wanted = IdFilter(found.select(F.col("found").alias("id")))
+
+    @F.pandas_udf("boolean")
+    def may_hold(ids: pd.Series) -> pd.Series:
+        return pd.Series(wanted.may_hold(ids.to_numpy()))
+
+    checked = docs.where(may_hold(_document())).join(found, _document() == F.col("found"), how)
+    return checked if how == "left_semi" else checked.unionByName(docs.where(~may_hold(_document())))
 
 
 STAGES = [

@@ -38,3 +38,15 @@ def test_other_columns_stay(spark):
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect())) == sorted([(1, "write to [email] today", "b", "q", "a"), (2, None, "b", "q", "a")])
     assert sorted(map(tuple, quality.keep_good(docs, quality.fit(docs), least=0.0).collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_texts_that_cannot_be_found_are_not_shuffled(spark, capsys):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    found = corpus_pipeline._told_apart(docs.where("doc_id < 100"))
+    left = corpus_pipeline._joined(docs, found, "left_anti")
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(100, 1000))
+    assert corpus_pipeline._joined(docs, found, "left_semi").count() == 100
+    left.explain()
+    # One part is looked up, and the other only filtered.
+    part = capsys.readouterr().out.split("Union")[1].split("\n+- ")[-1].split("\n   +- ")[-1]
+    assert "Join" not in part and "Exchange" not in part
